@@ -17,29 +17,23 @@ def blank_to_null(col: Column) -> Column:
     return F.when(F.btrim(col, F.lit(BLANK_CHARACTERS)) == F.lit(""), F.lit(None)).otherwise(col)
 
 
-def _starts_character(raw: Column, position: int) -> Column:
-    """True when the byte at 1-based ``position`` of ``raw`` begins a UTF-8 character.
-
-    Continuation bytes are 0x80-0xBF, so their first hex digit is 8, 9, A or B.
-    """
-    high_nibble = F.substring(F.hex(F.substring(raw, position, 1)), 1, 1)
-    return ~high_nibble.isin("8", "9", "A", "B")
+# The last UTF-8 lead byte (hex 00-7F or C0-FF) followed only by continuation
+# bytes (hex 80-BF), at the end of a hex string.
+_LAST_CHARACTER_HEX = "([0-7C-F][0-9A-F](?:[89AB][0-9A-F])*)$"
 
 
 def truncate_utf8(col: Column, width: int = DEFAULT_TEXT_WIDTH) -> Column:
     """Cut text to the longest prefix of whole characters within ``width`` UTF-8 bytes.
 
-    Values that already fit are returned untouched.  A character is at most four
-    bytes long, so the cut point is found by looking at the byte after the
-    limit and at most three bytes before it.
+    Values that already fit are returned untouched.  A character is at most
+    four bytes long, so the four bytes ending just past the limit tell where
+    the last character that starts within the limit begins; the cut drops it
+    if it does not end within the limit.
     """
     raw = col.cast("binary")
-    keep = (
-        F.when(_starts_character(raw, width + 1), F.lit(width))
-        .when(_starts_character(raw, width), F.lit(width - 1))
-        .when(_starts_character(raw, width - 1), F.lit(width - 2))
-        .otherwise(F.lit(width - 3))
-    )
+    tail = F.hex(F.substring(raw, width - 2, 4))
+    open_bytes = F.length(F.regexp_extract(tail, _LAST_CHARACTER_HEX, 1)) / F.lit(2)
+    keep = (F.lit(width + 1) - open_bytes).cast("int")
     return F.when(F.octet_length(col) > width, raw.substr(F.lit(1), keep).cast("string")).otherwise(col)
 
 

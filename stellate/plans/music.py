@@ -62,6 +62,22 @@ def artist_rows(first_records: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_rows(first_records: DataFrame) -> DataFrame:
+    """Song and artist columns of first records in one pass, path kept; required values checked."""
+    return first_records.select(
+        "path",
+        require(F.col("song_id"), "song_id").alias("song_id"),
+        require(F.col("title"), "title").alias("title"),
+        require(F.col("artist_id"), "artist_id").alias("artist_id"),
+        "year",
+        require(F.col("duration"), "duration").alias("duration"),
+        require(F.col("artist_name"), "artist_name").alias("name"),
+        F.col("artist_location").alias("location"),
+        F.col("artist_latitude").alias("latitude"),
+        F.col("artist_longitude").alias("longitude"),
+    )
+
+
 def build_songs(first_records: DataFrame) -> DataFrame:
     """One row per song_id: the record of the first file (path order) holding it."""
     return keep_first(song_rows(first_records), ["song_id"], [F.col("path").asc()]).select(*SONG_COLUMNS)
