@@ -60,6 +60,19 @@ def _validated_inputs(spark: SparkSession, song_files: DataFrame, listen_logs: D
     return spark.read.parquet(f"{work}/song_records"), spark.read.parquet(f"{work}/plays")
 
 
+def load_catalogue_rows(store: TableStore, catalogue: DataFrame) -> None:
+    """Insert songs and artists of checked catalogue rows if absent, first file (path order) winning."""
+    by_path = [F.col("path").asc()]
+    loads.insert_if_absent(store, "songs", catalogue, ["song_id"], by_path, music.SONG_COLUMNS)
+    artists_in = catalogue.select("path", "artist_id", "name", "location", "latitude", "longitude")
+    loads.insert_if_absent(store, "artists", artists_in, ["artist_id"], by_path, music.ARTIST_COLUMNS)
+
+
+def load_catalogue(store: TableStore, song_files: DataFrame) -> None:
+    """Load the first record of every catalogue file into songs and artists."""
+    load_catalogue_rows(store, music.catalogue_rows(first_song_records(song_files)))
+
+
 def run_music_incremental(
     spark: SparkSession,
     song_files: DataFrame,
@@ -74,10 +87,7 @@ def run_music_incremental(
     """
     work = f"{store.root}/_work/{uuid.uuid4().hex}"
     songs_in, plays_in = _validated_inputs(spark, song_files, listen_logs, work)
-    by_path = [F.col("path").asc()]
-    loads.insert_if_absent(store, "songs", songs_in, ["song_id"], by_path, music.SONG_COLUMNS)
-    artists_in = songs_in.select("path", "artist_id", "name", "location", "latitude", "longitude")
-    loads.insert_if_absent(store, "artists", artists_in, ["artist_id"], by_path, music.ARTIST_COLUMNS)
+    load_catalogue_rows(store, songs_in)
 
     time_in = music.build_time(plays_in)
     loads.insert_if_absent(store, "time", time_in, ["start_time"], [F.col("start_time")], music.TIME_COLUMNS)

@@ -19,3 +19,24 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read raw table ``name`` as a stream of its Parquet files.
+
+    A table stored as a folder streams file by file.  A table stored as one
+    file is addressed through a one-file glob, since the file source expects
+    a folder or a pattern.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = read_raw(spark, root, name).schema
+    if _is_file(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
