@@ -1,3 +1,160 @@
-"""DuckDB SQL stating what the music queries return, used to test them."""
+"""DuckDB SQL stating what the music queries return, used to test them.
 
-ORACLE_SQL: dict[str, str] = {}
+The SQL runs over the raw tables registered as views (``song_files``,
+``listen_logs``).  JSON values are read with DuckDB's JSON functions; epoch
+milliseconds become naive timestamps with ``make_timestamp`` (microseconds).
+"""
+
+from __future__ import annotations
+
+_FIRST_RECORDS = """
+recs AS (SELECT path, list_filter(string_split(body, chr(10)), lambda x: trim(x, chr(32) || chr(9) || chr(13)) <> '')[1] AS j
+         FROM song_files),
+fr AS (SELECT path,
+              CAST(json_extract_string(j, '$.num_songs') AS INTEGER) AS num_songs,
+              json_extract_string(j, '$.artist_id') AS artist_id,
+              CAST(json_extract_string(j, '$.artist_latitude') AS DOUBLE) AS artist_latitude,
+              CAST(json_extract_string(j, '$.artist_longitude') AS DOUBLE) AS artist_longitude,
+              json_extract_string(j, '$.artist_location') AS artist_location,
+              json_extract_string(j, '$.artist_name') AS artist_name,
+              json_extract_string(j, '$.song_id') AS song_id,
+              json_extract_string(j, '$.title') AS title,
+              CAST(json_extract_string(j, '$.duration') AS DOUBLE) AS duration,
+              CAST(json_extract_string(j, '$.year') AS INTEGER) AS year
+       FROM recs),
+songs AS (SELECT song_id, title, artist_id, year, duration FROM (
+            SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY path) AS rn FROM fr) WHERE rn = 1),
+artists AS (SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+                   artist_longitude AS longitude FROM (
+              SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY path) AS rn FROM fr) WHERE rn = 1)
+"""
+
+_EVENTS = """
+ev AS (SELECT path, line_no,
+              json_extract_string(line, '$.page') AS page,
+              CAST(json_extract_string(line, '$.ts') AS BIGINT) AS ts,
+              json_extract_string(line, '$.userId') AS uid,
+              json_extract_string(line, '$.firstName') AS first_name,
+              json_extract_string(line, '$.lastName') AS last_name,
+              json_extract_string(line, '$.gender') AS gender,
+              json_extract_string(line, '$.level') AS level,
+              json_extract_string(line, '$.song') AS song,
+              json_extract_string(line, '$.artist') AS artist,
+              CAST(json_extract_string(line, '$.length') AS DOUBLE) AS length,
+              CAST(json_extract_string(line, '$.sessionId') AS INTEGER) AS session_id,
+              json_extract_string(line, '$.location') AS location,
+              json_extract_string(line, '$.userAgent') AS user_agent,
+              json_extract_string(line, '$.auth') AS auth
+       FROM listen_logs),
+pl AS (SELECT * FROM ev WHERE page = 'NextSong')
+"""
+
+_SONGPLAYS = """
+m AS (SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id
+      FROM songs s JOIN artists a ON s.artist_id = a.artist_id GROUP BY s.title, a.name, s.duration),
+sp AS (SELECT row_number() OVER (ORDER BY p.path, p.line_no) AS songplay_id,
+              make_timestamp(p.ts * 1000) AS start_time, CAST(p.uid AS INTEGER) AS user_id, p.level,
+              m.song_id, s.artist_id, CAST(p.session_id AS VARCHAR) AS session_id, p.location, p.user_agent
+       FROM pl p
+       LEFT JOIN m ON p.song = m.title AND p.artist = m.name AND p.length = m.duration
+       LEFT JOIN songs s ON m.song_id = s.song_id)
+"""
+
+
+def _users(source: str, latest_level: bool = False) -> str:
+    level = "l.level" if latest_level else "f.level"
+    return f"""
+WITH {_EVENTS},
+u AS (SELECT *, CAST(uid AS INTEGER) AS user_id FROM {source} WHERE uid <> ''),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY path, line_no) AS rn FROM u) WHERE rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY path DESC, line_no DESC) AS rn FROM u)
+      WHERE rn = 1)
+SELECT f.user_id, f.first_name, f.last_name, f.gender, {level} AS level FROM f JOIN l ON f.user_id = l.user_id"""
+
+
+FIRST_RECORD_PER_SONG_FILE_SQL = f"WITH {_FIRST_RECORDS} SELECT * FROM fr"
+INCREMENTAL_SONGS_SQL = f"WITH {_FIRST_RECORDS} SELECT * FROM songs"
+INCREMENTAL_ARTISTS_SQL = f"WITH {_FIRST_RECORDS} SELECT * FROM artists"
+
+INCREMENTAL_TIME_SQL = f"""WITH {_EVENTS}
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday
+FROM (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM pl)"""
+
+INCREMENTAL_USERS_SQL = _users("pl")
+INCREMENTAL_USERS_ALL_PAGES_SQL = _users("ev")
+INCREMENTAL_USERS_LATEST_LEVEL_SQL = _users("pl", latest_level=True)
+
+INCREMENTAL_SONGPLAYS_SQL = f"WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS} SELECT * FROM sp"
+
+SONG_PLAYS_SQL = f"""WITH {_EVENTS}
+SELECT path, line_no, ts, uid AS user_id, song, artist, length FROM pl"""
+
+ANONYMOUS_PLAYS_SQL = f"""WITH {_EVENTS}
+SELECT path, line_no, ts, session_id, auth FROM pl WHERE coalesce(uid, '') = ''"""
+
+DENSE_SONGPLAY_IDS_SQL = f"""WITH {_EVENTS}
+SELECT path, line_no, row_number() OVER (ORDER BY path, line_no) AS songplay_id FROM pl"""
+
+LEVEL_CHANGES_SQL = f"""WITH {_EVENTS},
+u AS (SELECT *, CAST(uid AS INTEGER) AS user_id FROM pl WHERE uid <> '')
+SELECT user_id, arg_min(level, (path, line_no)) AS first_level, arg_max(level, (path, line_no)) AS last_level,
+       CAST(count(*) AS BIGINT) AS plays
+FROM u GROUP BY user_id
+HAVING arg_min(level, (path, line_no)) IS DISTINCT FROM arg_max(level, (path, line_no))"""
+
+DAILY_ACTIVE_USERS_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}
+SELECT CAST(start_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS BIGINT) AS paid_users
+FROM sp GROUP BY 1"""
+
+TOP_SONGS_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song_id) AS INTEGER) AS rank, song_id, title, plays FROM (
+  SELECT sp.song_id, s.title, CAST(count(*) AS BIGINT) AS plays
+  FROM sp JOIN songs s ON sp.song_id = s.song_id GROUP BY sp.song_id, s.title
+  ORDER BY plays DESC, song_id LIMIT 10)"""
+
+SESSION_SUMMARY_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}
+SELECT user_id, session_id, CAST(count(*) AS BIGINT) AS plays, CAST(count(song_id) AS BIGINT) AS matched,
+       min(start_time) AS first_play, max(start_time) AS last_play
+FROM sp GROUP BY user_id, session_id"""
+
+PLAYS_BY_LEVEL_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}
+SELECT level, CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM sp GROUP BY level"""
+
+SONGS_WITH_ARTISTS_SQL = f"""WITH {_FIRST_RECORDS}
+SELECT s.song_id, s.title, s.duration, s.artist_id, a.name AS artist_name, a.location AS artist_location
+FROM songs s LEFT JOIN artists a ON s.artist_id = a.artist_id"""
+
+LIMIT_PREVIEW_SQL = f"WITH {_FIRST_RECORDS} SELECT * FROM songs ORDER BY song_id LIMIT 5"
+
+LOOKUP_SONG_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}
+SELECT t.song, t.artist, t.length, s.song_id, s.artist_id
+FROM (SELECT DISTINCT song, artist, length FROM pl) t
+JOIN songs s ON t.song = s.title AND t.length = s.duration
+JOIN artists a ON s.artist_id = a.artist_id AND t.artist = a.name"""
+
+ORACLE_SQL: dict[str, str] = {
+    "first_record_per_song_file": FIRST_RECORD_PER_SONG_FILE_SQL,
+    "incremental_songs": INCREMENTAL_SONGS_SQL,
+    "incremental_artists": INCREMENTAL_ARTISTS_SQL,
+    "incremental_time": INCREMENTAL_TIME_SQL,
+    "incremental_users": INCREMENTAL_USERS_SQL,
+    "incremental_users_all_pages": INCREMENTAL_USERS_ALL_PAGES_SQL,
+    "incremental_users_latest_level": INCREMENTAL_USERS_LATEST_LEVEL_SQL,
+    "incremental_songplays": INCREMENTAL_SONGPLAYS_SQL,
+    "song_plays": SONG_PLAYS_SQL,
+    "anonymous_plays": ANONYMOUS_PLAYS_SQL,
+    "dense_songplay_ids": DENSE_SONGPLAY_IDS_SQL,
+    "level_changes": LEVEL_CHANGES_SQL,
+    "daily_active_users": DAILY_ACTIVE_USERS_SQL,
+    "top_songs": TOP_SONGS_SQL,
+    "session_summary": SESSION_SUMMARY_SQL,
+    "plays_by_level": PLAYS_BY_LEVEL_SQL,
+    "songs_with_artists": SONGS_WITH_ARTISTS_SQL,
+    "limit_preview": LIMIT_PREVIEW_SQL,
+    "lookup_song": LOOKUP_SONG_SQL,
+}
