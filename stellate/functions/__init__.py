@@ -8,7 +8,8 @@ from stellate.functions.checks import require, strict_cast
 from stellate.functions.keys import concat_strict, hash_key
 from stellate.functions.text import blank_to_null, fold_case_and_accents, truncate_utf8
 from stellate.functions.time import (
-    EPOCH,
+    EPOCH_TEXT,
+    epoch,
     calendar_parts,
     epoch_millis_to_second,
     epoch_millis_to_timestamp,
@@ -20,7 +21,8 @@ from stellate.functions.time import (
 from stellate.functions.recode import recode, sentinel_fallback
 
 __all__ = [
-    "EPOCH",
+    "EPOCH_TEXT",
+    "epoch",
     "blank_to_null",
     "calendar_parts",
     "concat_strict",

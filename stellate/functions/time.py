@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 1970-01-01 00:00:00 as a timestamp without time zone, so conversions do not
-# depend on the session time zone.
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+# The Unix epoch as zone-less text; conversions add to it as a timestamp
+# without time zone, so they do not depend on the session time zone.
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a timestamp without time zone."""
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 DAY_FIRST_DATE = "d/M/yyyy"
 DAY_FIRST_DATETIME = "d/M/yyyy H:mm:ss"
@@ -15,12 +20,12 @@ DAY_FIRST_DATETIME = "d/M/yyyy H:mm:ss"
 
 def epoch_millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a zone-less timestamp, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", ms, EPOCH)
+    return F.timestamp_add("MILLISECOND", ms, epoch())
 
 
 def epoch_millis_to_second(ms: Column) -> Column:
     """Epoch milliseconds to a zone-less timestamp of whole seconds (integer division)."""
-    return F.timestamp_add("SECOND", (ms / F.lit(1000)).cast("long"), EPOCH)
+    return F.timestamp_add("SECOND", (ms / F.lit(1000)).cast("long"), epoch())
 
 
 def weekday_monday_zero(ts: Column) -> Column:
@@ -67,7 +72,8 @@ def parse_day_first_datetime(date_text: Column, time_text: Column, what: str = "
 
 
 __all__ = [
-    "EPOCH",
+    "EPOCH_TEXT",
+    "epoch",
     "calendar_parts",
     "epoch_millis_to_second",
     "epoch_millis_to_timestamp",
