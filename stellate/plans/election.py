@@ -88,8 +88,7 @@ def build_dim_candidate(candidacies: DataFrame) -> DataFrame:
     )
     order = [F.col("extracted_at").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in CANDIDATE_COLUMNS[1:]]
     latest = keep_first(rows, ["cpf_number"], order)
-    return latest.select(require(F.col("cpf_number"), "cpf_number").alias("cpf_number"),
-                         require(F.col("name"), "name").alias("name"), *CANDIDATE_COLUMNS[2:])
+    return latest.select(*CANDIDATE_COLUMNS)
 
 
 def build_dim_election(votes: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def build_dim_party(candidacies: DataFrame, chronological: bool = False) -> Data
     order = [recency, F.col("party_name").asc_nulls_last(), F.col("abbreviation").asc_nulls_last()]
     latest = keep_first(rows, ["nr_partido"], order)
     return latest.select(
-        require(strict_cast(F.col("nr_partido"), "int", "nr_partido"), "nr_partido").alias("id"),
+        strict_cast(F.col("nr_partido"), "int", "nr_partido").alias("id"),
         require(F.col("party_name"), "nm_partido").alias("party_name"),
         "abbreviation",
     )

@@ -92,8 +92,8 @@ def run_music_incremental(
     time_in = music.build_time(plays_in)
     loads.insert_if_absent(store, "time", time_in, ["start_time"], [F.col("start_time")], music.TIME_COLUMNS)
     users_in = plays_in.where(F.col("user_id_text") != F.lit(""))
-    loads.upsert(store, "users", users_in, ["user_id"], music.ARRIVAL, music.USER_COLUMNS,
-                 ["level"] if update_level else [], music.LATEST_ARRIVAL)
+    loads.upsert(store, "users", users_in, ["user_id"], music.arrival(), music.USER_COLUMNS,
+                 ["level"] if update_level else [], music.latest_arrival())
 
     songs, artists = store.read("songs"), store.read("artists")
     start = 1

@@ -27,8 +27,14 @@ SONGPLAY_COLUMNS = [
     "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
 ]
 
-ARRIVAL = [F.col("path").asc(), F.col("line_no").asc()]
-LATEST_ARRIVAL = [F.col("path").desc(), F.col("line_no").desc()]
+def arrival():
+    """Arrival order of event lines: (path, line_no) ascending."""
+    return [F.col("path").asc(), F.col("line_no").asc()]
+
+
+def latest_arrival():
+    """Reverse arrival order: (path, line_no) descending."""
+    return [F.col("path").desc(), F.col("line_no").desc()]
 
 
 def _e(key: str):
@@ -131,14 +137,14 @@ def user_rows(events_or_plays: DataFrame) -> DataFrame:
 
 def build_users(play_events: DataFrame) -> DataFrame:
     """One row per user: attributes of the user's first play in arrival order."""
-    return keep_first(user_rows(play_events), ["user_id"], ARRIVAL).select(*USER_COLUMNS)
+    return keep_first(user_rows(play_events), ["user_id"], arrival()).select(*USER_COLUMNS)
 
 
 def build_users_latest_level(play_events: DataFrame) -> DataFrame:
     """Names and gender of the user's first play, level of the user's last play."""
     rows = user_rows(play_events)
-    first = keep_first(rows, ["user_id"], ARRIVAL).select("user_id", "first_name", "last_name", "gender")
-    last = keep_first(rows, ["user_id"], LATEST_ARRIVAL).select("user_id", "level")
+    first = keep_first(rows, ["user_id"], arrival()).select("user_id", "first_name", "last_name", "gender")
+    last = keep_first(rows, ["user_id"], latest_arrival()).select("user_id", "level")
     return first.join(last, "user_id").select(*USER_COLUMNS)
 
 
@@ -201,7 +207,7 @@ def build_songplays(play_events: DataFrame, songs: DataFrame, artists: DataFrame
         "location",
         "user_agent",
     )
-    numbered = number_rows(looked_up, ARRIVAL, file_line_buckets(), "songplay_id", start_id)
+    numbered = number_rows(looked_up, arrival(), file_line_buckets(), "songplay_id", start_id)
     return numbered.select(*SONGPLAY_COLUMNS)
 
 
