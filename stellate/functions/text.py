@@ -13,8 +13,13 @@ DEFAULT_TEXT_WIDTH = 256
 
 
 def blank_to_null(col: Column) -> Column:
-    """NULL for empty or whitespace-only strings; every other value is kept as is."""
-    return F.when(F.btrim(col, F.lit(BLANK_CHARACTERS)) == F.lit(""), F.lit(None)).otherwise(col)
+    """NULL for empty or whitespace-only strings; every other value is kept as is.
+
+    Only a value that sorts before ``"!"`` (empty, or starting with a space or
+    a control character) can be blank, so the trim runs for those alone.
+    """
+    maybe_blank = col < F.lit("!")
+    return F.when(maybe_blank & (F.btrim(col, F.lit(BLANK_CHARACTERS)) == F.lit("")), F.lit(None)).otherwise(col)
 
 
 # The last UTF-8 lead byte (hex 00-7F or C0-FF) followed only by continuation
@@ -22,19 +27,23 @@ def blank_to_null(col: Column) -> Column:
 _LAST_CHARACTER_HEX = "([0-7C-F][0-9A-F](?:[89AB][0-9A-F])*)$"
 
 
+def _cut_utf8(text: Column, width: int) -> Column:
+    """The bytes of ``text`` up to the last character that ends within ``width`` bytes."""
+    tail = F.hex(F.substring(text.cast("binary"), width - 2, 4))
+    open_bytes = F.length(F.regexp_extract(tail, _LAST_CHARACTER_HEX, 1)) / F.lit(2)
+    keep = (F.lit(width + 1) - open_bytes).cast("int")
+    return text.cast("binary").substr(F.lit(1), keep).cast("string")
+
+
 def truncate_utf8(col: Column, width: int = DEFAULT_TEXT_WIDTH) -> Column:
     """Cut text to the longest prefix of whole characters within ``width`` UTF-8 bytes.
 
-    Values that already fit are returned untouched.  A character is at most
-    four bytes long, so the four bytes ending just past the limit tell where
-    the last character that starts within the limit begins; the cut drops it
-    if it does not end within the limit.
+    Values that already fit are returned untouched (a byte-length check).  A
+    character is at most four bytes long, so the four bytes ending just past
+    the limit tell where the last character that starts within the limit
+    begins; the cut drops it if it does not end within the limit.
     """
-    raw = col.cast("binary")
-    tail = F.hex(F.substring(raw, width - 2, 4))
-    open_bytes = F.length(F.regexp_extract(tail, _LAST_CHARACTER_HEX, 1)) / F.lit(2)
-    keep = (F.lit(width + 1) - open_bytes).cast("int")
-    return F.when(F.octet_length(col) > width, raw.substr(F.lit(1), keep).cast("string")).otherwise(col)
+    return F.when(F.octet_length(col) > width, _cut_utf8(col, width)).otherwise(col)
 
 
 def fold_case_and_accents(col: Column) -> Column:

@@ -51,11 +51,13 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
 
 def parse_day_first_date(text: Column, what: str = "date") -> Column:
     """Parse ``d/M/yyyy`` text; NULL stays NULL and an invalid date fails the job."""
+    # One parse per value: the parsed local midnight is cast back to a date in
+    # the same session zone, so the calendar date is the one written.
     parsed = F.try_to_timestamp(text, F.lit(DAY_FIRST_DATE))
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid day-first {what}: "), text)),
-    ).otherwise(F.to_date(text, DAY_FIRST_DATE))
+    ).otherwise(parsed.cast("date"))
 
 
 def parse_day_first_datetime(date_text: Column, time_text: Column, what: str = "timestamp") -> Column:
