@@ -191,3 +191,32 @@ ORACLE_SQL: dict[str, str] = {
     "candidate_history": CANDIDATE_HISTORY_SQL,
     "municipality_vote_totals": MUNICIPALITY_VOTE_TOTALS_SQL,
 }
+
+
+def _blank_counts(columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} = '') AS BIGINT) AS empty_count, "
+            f"CAST(count(*) FILTER (WHERE {c} <> '' AND trim({c}, {_BLANKS}) = '') AS BIGINT) AS blank_count, "
+            f"CAST(count(*) FILTER (WHERE {c} IS NULL OR trim({c}, {_BLANKS}) = '') AS BIGINT) AS null_after "
+            f"FROM candidacies"
+        )
+    return " UNION ALL ".join(parts)
+
+
+BLANK_TO_NULL_CANDIDACIES_SQL = _blank_counts(CANDIDACY_COLUMNS)
+
+VOTES_BY_CANDIDATE_ATTRIBUTE_SQL = f"""WITH {STAGED}, fact AS ({FACT_VOTES_BODY}), cand AS ({DIM_CANDIDATE_BODY}),
+j AS (SELECT f.vote_amount, d.gender, d.skin_color, d.educational_level, d.marital_status
+      FROM fact f LEFT JOIN cand d ON f.candidate_id = d.cpf_number WHERE f.vote_type = 'candidate')
+SELECT attribute, value, CAST(count(vote_amount) AS BIGINT) AS vote_count, CAST(sum(vote_amount) AS BIGINT) AS vote_sum
+FROM (SELECT 'gender' AS attribute, gender AS value, vote_amount FROM j
+      UNION ALL SELECT 'skin_color', skin_color, vote_amount FROM j
+      UNION ALL SELECT 'educational_level', educational_level, vote_amount FROM j
+      UNION ALL SELECT 'marital_status', marital_status, vote_amount FROM j)
+WHERE value IS NOT NULL
+GROUP BY attribute, value"""
+
+ORACLE_SQL["blank_to_null_candidacies"] = BLANK_TO_NULL_CANDIDACIES_SQL
+ORACLE_SQL["votes_by_candidate_attribute"] = VOTES_BY_CANDIDATE_ATTRIBUTE_SQL

@@ -177,14 +177,17 @@ def first_match_per_triple(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def lookup_songs(play_events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def lookup_songs(play_events: DataFrame, songs: DataFrame, artists: DataFrame,
+                 matches: DataFrame | None = None) -> DataFrame:
     """Attach song_id and artist_id to each play by exact (title, artist, length); keeps every play.
 
     The right side has one row per triple, so the left join never multiplies
     plays.  Popular songs make hot join keys on the play side; adaptive
     execution splits those partitions (or broadcasts the catalogue when small).
+    ``matches`` may pass a precomputed ``first_match_per_triple`` table.
     """
-    matches = first_match_per_triple(songs, artists)
+    if matches is None:
+        matches = first_match_per_triple(songs, artists)
     cond = [
         play_events["song"] == matches["title"],
         play_events["artist"] == matches["artist_name"],
@@ -193,9 +196,10 @@ def lookup_songs(play_events: DataFrame, songs: DataFrame, artists: DataFrame) -
     return play_events.join(matches, cond, "left").drop("title", "artist_name", "duration")
 
 
-def build_songplays(play_events: DataFrame, songs: DataFrame, artists: DataFrame, start_id: int = 1) -> DataFrame:
+def build_songplays(play_events: DataFrame, songs: DataFrame, artists: DataFrame, start_id: int = 1,
+                    matches: DataFrame | None = None) -> DataFrame:
     """One row per play, ids looked up by first match, numbered from ``start_id`` in arrival order."""
-    looked_up = lookup_songs(play_events, songs, artists).select(
+    looked_up = lookup_songs(play_events, songs, artists, matches).select(
         "path",
         "line_no",
         require(epoch_millis_to_timestamp(F.col("ts")), "start_time").alias("start_time"),

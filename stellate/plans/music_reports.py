@@ -308,3 +308,49 @@ def truncate_artist_names(spark: SparkSession, root: str) -> DataFrame:
 def surplus_artist_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Artist ids held by more than one set-based artists row."""
     return surplus_duplicates(music_bulk.bulk_artists(spark, root), ["artist_id"])
+
+
+# -- data-quality reports on the raw sources -----------------------------------------------
+
+def late_lines_report(events: DataFrame) -> DataFrame:
+    """Per event day (UTC day of ts): lines delivered in a later day's log file, and the longest delay.
+
+    The delivery day is the ``yyyy-mm-dd`` date in the log file name.  A
+    stream that counts per event day must keep a day open at least this long.
+    """
+    delivered = F.to_date(F.regexp_extract(F.col("path"), r"(\d{4}-\d{2}-\d{2})[^/]*$", 1), "yyyy-MM-dd")
+    rows = events.select(
+        epoch_millis_to_timestamp(strict_cast(F.col("e.ts"), "long", "ts")).cast("date").alias("day"),
+        delivered.alias("delivered"),
+    )
+    delay = F.datediff(F.col("delivered"), F.col("day"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay > 0).alias("late_lines"),
+        F.max(F.greatest(delay, F.lit(0))).alias("max_delay_days"),
+    )
+
+
+def ambiguous_matches_report(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """(title, artist name, duration) triples that more than one song id matches.
+
+    The incremental lookup resolves them to the smallest song id; re-issued
+    songs are the usual cause.
+    """
+    return (
+        music.song_candidates(songs, artists)
+        .groupBy("title", "artist_name", "duration")
+        .agg(F.count(F.lit(1)).alias("songs"), F.min("song_id").alias("chosen_song_id"))
+        .where(F.col("songs") > 1)
+    )
+
+
+def late_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines delivered after their event day, per event day."""
+    return late_lines_report(music.events(spark, root))
+
+
+def ambiguous_song_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue triples that match more than one song id."""
+    recs = music.first_records(spark, root)
+    return ambiguous_matches_report(music.build_songs(recs), music.build_artists(recs))

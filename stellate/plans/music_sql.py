@@ -158,3 +158,60 @@ ORACLE_SQL: dict[str, str] = {
     "limit_preview": LIMIT_PREVIEW_SQL,
     "lookup_song": LOOKUP_SONG_SQL,
 }
+
+KNOWN_USER_EVENTS_SQL = f"""WITH {_EVENTS}
+SELECT path, line_no, CAST(uid AS INTEGER) AS user_id, page, ts FROM ev
+WHERE uid IS NOT NULL AND trim(uid, chr(32) || chr(9) || chr(13) || chr(10)) <> ''"""
+
+PLAYS_BY_HOUR_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(song_id) AS BIGINT) AS matched_plays
+FROM sp GROUP BY 1"""
+
+PLAYS_BY_WEEKDAY_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}
+SELECT CAST(isodow(start_time) - 1 AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM sp GROUP BY 1"""
+
+MOST_ACTIVE_USERS_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS},
+u AS (SELECT * FROM (SELECT *, CAST(uid AS INTEGER) AS user_id,
+                            row_number() OVER (PARTITION BY CAST(uid AS INTEGER) ORDER BY path, line_no) AS rn
+                     FROM pl WHERE uid <> '') WHERE rn = 1),
+c AS (SELECT user_id, CAST(count(*) AS BIGINT) AS plays FROM sp GROUP BY user_id ORDER BY plays DESC, user_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY c.plays DESC, c.user_id) AS INTEGER) AS rank, c.user_id, u.first_name,
+       u.last_name, u.level, c.plays
+FROM c LEFT JOIN u ON c.user_id = u.user_id"""
+
+TOP_ARTISTS_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS},
+c AS (SELECT artist_id, CAST(count(*) AS BIGINT) AS plays, CAST(count(DISTINCT user_id) AS BIGINT) AS listeners
+      FROM sp WHERE artist_id IS NOT NULL GROUP BY artist_id ORDER BY plays DESC, artist_id LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY c.plays DESC, c.artist_id) AS INTEGER) AS rank, c.artist_id, a.name,
+       c.plays, c.listeners
+FROM c LEFT JOIN artists a ON c.artist_id = a.artist_id"""
+
+ORACLE_SQL.update({
+    "known_user_events": KNOWN_USER_EVENTS_SQL,
+    "plays_by_hour": PLAYS_BY_HOUR_SQL,
+    "plays_by_weekday": PLAYS_BY_WEEKDAY_SQL,
+    "most_active_users": MOST_ACTIVE_USERS_SQL,
+    "top_artists": TOP_ARTISTS_SQL,
+})
+
+LATE_LOG_LINES_SQL = f"""WITH {_EVENTS}
+SELECT day, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE delay > 0) AS BIGINT) AS late_lines,
+       CAST(max(greatest(delay, 0)) AS INTEGER) AS max_delay_days
+FROM (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day,
+             date_diff('day', CAST(make_timestamp(ts * 1000) AS DATE),
+                       CAST(regexp_extract(path, '(\\d{{4}}-\\d{{2}}-\\d{{2}})[^/]*$', 1) AS DATE)) AS delay
+      FROM ev)
+GROUP BY day"""
+
+AMBIGUOUS_SONG_MATCHES_SQL = f"""WITH {_FIRST_RECORDS}
+SELECT s.title, a.name AS artist_name, s.duration, CAST(count(*) AS BIGINT) AS songs, min(s.song_id) AS chosen_song_id
+FROM songs s JOIN artists a ON s.artist_id = a.artist_id
+GROUP BY s.title, a.name, s.duration HAVING count(*) > 1"""
+
+ORACLE_SQL.update({
+    "late_log_lines": LATE_LOG_LINES_SQL,
+    "ambiguous_song_matches": AMBIGUOUS_SONG_MATCHES_SQL,
+})

@@ -24,6 +24,8 @@ QUERIES = {
     "section_winners": election.section_winners,
     "candidate_history": election.candidate_history,
     "municipality_vote_totals": election.municipality_vote_totals,
+    "blank_to_null_candidacies": election.blank_to_null_candidacies,
+    "votes_by_candidate_attribute": election.votes_by_candidate_attribute,
     "first_record_per_song_file": music.first_record_per_song_file,
     "incremental_songs": music.incremental_songs,
     "incremental_artists": music.incremental_artists,
@@ -43,6 +45,13 @@ QUERIES = {
     "songs_with_artists": music_reports.songs_with_artists,
     "limit_preview": music_reports.limit_preview,
     "lookup_song": music_reports.lookup_song,
+    "known_user_events": music_reports.known_user_events,
+    "plays_by_hour": music_reports.plays_by_hour,
+    "plays_by_weekday": music_reports.plays_by_weekday,
+    "most_active_users": music_reports.most_active_users,
+    "top_artists": music_reports.top_artists,
+    "late_log_lines": music_reports.late_log_lines,
+    "ambiguous_song_matches": music_reports.ambiguous_song_matches,
 }
 SQL = {**election_sql.ORACLE_SQL, **music_sql.ORACLE_SQL}
 
