@@ -52,16 +52,20 @@ class TableStore:
         return fs, p
 
     def _versions(self, name: str) -> list[tuple[int, bool]]:
-        """(number, committed) for every version folder of ``name``."""
+        """(number, committed) for every version folder of ``name`` (two listings in all)."""
         fs, p = self._fs_path(self.table_path(name))
         if not fs.exists(p):
             return []
+        jvm = self.spark.sparkContext._jvm
+        committed = set()
+        markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, f"{VERSION_PREFIX}*/{SUCCESS_MARKER}"))
+        for status in markers or []:
+            committed.add(status.getPath().getParent().getName())
         found = []
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
             if status.isDirectory() and leaf.startswith(VERSION_PREFIX) and leaf[1:].isdigit():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)
-                found.append((int(leaf[1:]), bool(fs.exists(marker))))
+                found.append((int(leaf[1:]), leaf in committed))
         return sorted(found)
 
     # -- public API ----------------------------------------------------------
