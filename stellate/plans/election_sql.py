@@ -220,3 +220,64 @@ GROUP BY attribute, value"""
 
 ORACLE_SQL["blank_to_null_candidacies"] = BLANK_TO_NULL_CANDIDACIES_SQL
 ORACLE_SQL["votes_by_candidate_attribute"] = VOTES_BY_CANDIDATE_ATTRIBUTE_SQL
+
+
+def _census_value(key: str) -> str:
+    """The value of ``key`` in a census line, matching the key in any case."""
+    return (f"(SELECT json_extract_string(line, '$.\"' || k || '\"') FROM unnest(json_keys(line)) AS t(k) "
+            f"WHERE lower(k) = '{key}' LIMIT 1)")
+
+
+def _census_text(key: str) -> str:
+    v = _census_value(key)
+    return f"CASE WHEN trim({v}, {_BLANKS}) = '' THEN NULL ELSE {v} END"
+
+
+_COUNTS = ["ibge_res_pop", "ibge_res_pop_bras", "ibge_res_pop_estr", "ibge_du", "ibge_du_urban", "ibge_du_rural"]
+
+STAGED_CENSUS = f"""
+pop AS (SELECT {_census_text('city')} AS city, {_census_text('state')} AS state,
+               CASE WHEN lower({_census_text('capital')}) IN ('true', '1') THEN true
+                    WHEN lower({_census_text('capital')}) IN ('false', '0') THEN false END AS capital,
+               {", ".join(f"CAST({_census_text(c)} AS INTEGER) AS {c}" for c in _COUNTS)}
+        FROM city_census)
+"""
+
+DIM_CITY_BODY = """
+SELECT DISTINCT md5(city || '-' || state) AS id, city, state, capital,
+       ibge_res_pop AS residential_population, ibge_res_pop_bras AS brazilian_residential_population,
+       ibge_res_pop_estr AS foreign_residential_population, ibge_du AS household_amount,
+       ibge_du_urban AS urban_household_amount, ibge_du_rural AS rural_household_amount
+FROM pop
+"""
+
+LINK_BODY = """
+SELECT l.id AS location_id, l.city AS location_city, l.state, c.id AS city_id, c.city AS census_city,
+       c.residential_population
+FROM (SELECT DISTINCT md5(nr_zona || '-' || nr_secao || '-' || cd_municipio) AS id, nm_municipio AS city,
+             sg_uf AS state FROM sv) l
+LEFT JOIN dim_city c ON upper(l.state) = upper(c.state)
+                    AND lower(strip_accents(l.city)) = lower(strip_accents(c.city))
+"""
+
+STAGE_CITY_CENSUS_SQL = f"WITH {STAGED_CENSUS} SELECT * FROM pop"
+DIM_CITY_SQL = f"WITH {STAGED_CENSUS} {DIM_CITY_BODY}"
+LOCATION_CITY_LINK_SQL = f"WITH {STAGED}, {STAGED_CENSUS}, dim_city AS ({DIM_CITY_BODY}) {LINK_BODY}"
+
+VOTES_PER_RESIDENT_SQL = f"""WITH {STAGED}, {STAGED_CENSUS}, dim_city AS ({DIM_CITY_BODY}), link AS ({LINK_BODY}),
+fact AS ({FACT_VOTES_BODY})
+SELECT city_id, date, census_city, state, residential_population, vote_sum,
+       CASE WHEN residential_population IS NOT NULL AND residential_population <> 0
+            THEN vote_sum / residential_population END AS votes_per_resident
+FROM (SELECT k.city_id, f.date, min(k.census_city) AS census_city, min(k.state) AS state,
+             min(k.residential_population) AS residential_population, CAST(sum(f.vote_amount) AS BIGINT) AS vote_sum
+      FROM fact f JOIN link k ON f.location_id = k.location_id
+      WHERE k.city_id IS NOT NULL
+      GROUP BY k.city_id, f.date)"""
+
+ORACLE_SQL.update({
+    "stage_city_census": STAGE_CITY_CENSUS_SQL,
+    "dim_city": DIM_CITY_SQL,
+    "location_city_link": LOCATION_CITY_LINK_SQL,
+    "votes_per_resident": VOTES_PER_RESIDENT_SQL,
+})

@@ -215,3 +215,139 @@ ORACLE_SQL.update({
     "late_log_lines": LATE_LOG_LINES_SQL,
     "ambiguous_song_matches": AMBIGUOUS_SONG_MATCHES_SQL,
 })
+
+# -- set-based model: staging with blank text nulled and text cut to 256 UTF-8 bytes ----
+
+_BLANK_SET = "chr(32) || chr(9) || chr(13) || chr(10)"
+
+
+def _clean(expr: str, width: int = 256) -> str:
+    """Blank text to NULL, then the longest whole-character prefix within ``width`` bytes."""
+    blanked = f"(CASE WHEN trim({expr}, {_BLANK_SET}) = '' THEN NULL ELSE {expr} END)"
+    cut = f"(SELECT left({blanked}, max(k)) FROM range(1, {width + 1}) AS t(k) WHERE strlen(left({blanked}, k)) <= {width})"
+    return f"(CASE WHEN strlen({blanked}) > {width} THEN {cut} ELSE {blanked} END)"
+
+
+def _num(expr: str, kind: str) -> str:
+    return f"CAST(CASE WHEN trim({expr}, {_BLANK_SET}) = '' THEN NULL ELSE {expr} END AS {kind})"
+
+
+_STAGED_SONGS = f"""
+srec AS (SELECT path, unnest(l) AS j, unnest(range(1, len(l) + 1)) AS record_no FROM (
+           SELECT path, list_filter(string_split(body, chr(10)), lambda x: trim(x, {_BLANK_SET}) <> '') AS l
+           FROM song_files)),
+ss AS (SELECT path, CAST(record_no AS INTEGER) AS record_no,
+              {_num("json_extract_string(j, '$.num_songs')", "INTEGER")} AS num_songs,
+              {_clean("json_extract_string(j, '$.artist_id')")} AS artist_id,
+              {_num("json_extract_string(j, '$.artist_latitude')", "DOUBLE")} AS artist_latitude,
+              {_num("json_extract_string(j, '$.artist_longitude')", "DOUBLE")} AS artist_longitude,
+              {_clean("json_extract_string(j, '$.artist_location')")} AS artist_location,
+              {_clean("json_extract_string(j, '$.artist_name')")} AS artist_name,
+              {_clean("json_extract_string(j, '$.song_id')")} AS song_id,
+              {_clean("json_extract_string(j, '$.title')")} AS title,
+              {_num("json_extract_string(j, '$.duration')", "DOUBLE")} AS duration,
+              {_num("json_extract_string(j, '$.year')", "INTEGER")} AS year
+       FROM srec)
+"""
+
+_EVENT_KEYS = [
+    ("artist", "artist", None), ("auth", "auth", None), ("firstName", "first_name", None),
+    ("gender", "gender", "1"), ("itemInSession", "item_in_session", "INTEGER"), ("lastName", "last_name", None),
+    ("length", "length", "DOUBLE"), ("level", "level", None), ("location", "location", None),
+    ("method", "method", None), ("page", "page", None), ("registration", "registration", "DOUBLE"),
+    ("sessionId", "session_id", "INTEGER"), ("song", "song", None), ("status", "status", "INTEGER"),
+    ("ts", "ts", "BIGINT"), ("userAgent", "user_agent", None), ("userId", "user_id", "INTEGER"),
+]
+
+
+def _event_column(key: str, name: str, kind: str | None) -> str:
+    raw = f"json_extract_string(line, '$.{key}')"
+    if kind is None:
+        return f"{_clean(raw)} AS {name}"
+    if kind == "1":
+        return f"{_clean(raw, 1)} AS {name}"
+    return f"{_num(raw, kind)} AS {name}"
+
+
+_STAGED_EVENTS = f"""
+se AS (SELECT path, line_no, {", ".join(_event_column(k, n, t) for k, n, t in _EVENT_KEYS)} FROM listen_logs)
+"""
+
+STAGE_SONGS_SQL = f"WITH {_STAGED_SONGS} SELECT * FROM ss"
+STAGE_LISTEN_EVENTS_SQL = f"WITH {_STAGED_EVENTS} SELECT * FROM se"
+
+BULK_SONGS_SQL = f"WITH {_STAGED_SONGS} SELECT DISTINCT song_id, title, artist_id, year, duration FROM ss"
+
+BULK_ARTISTS_SQL = f"""WITH {_STAGED_SONGS}
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude FROM ss"""
+
+BULK_TIME_SQL = f"""WITH {_STAGED_EVENTS}
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM se)"""
+
+BULK_USERS_SQL = f"""WITH {_STAGED_EVENTS}
+SELECT user_id, first_name, last_name, gender, level FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY ts // 1000 ASC NULLS LAST, first_name ASC NULLS LAST,
+                                        last_name ASC NULLS LAST, gender ASC NULLS LAST, level ASC NULLS LAST) AS rn
+  FROM se WHERE user_id IS NOT NULL) WHERE rn = 1"""
+
+_BULK_MATCHES = """
+bm AS (SELECT p.path, p.line_no, p.ts, p.user_id, p.level, p.session_id, p.location, p.user_agent,
+              s.path AS song_path, s.record_no AS song_record_no, s.song_id, s.artist_id
+       FROM (SELECT * FROM se WHERE page = 'NextSong') p
+       LEFT JOIN ss s ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration)
+"""
+
+BULK_SONGPLAYS_SQL = f"""WITH {_STAGED_SONGS}, {_STAGED_EVENTS}, {_BULK_MATCHES}
+SELECT row_number() OVER (ORDER BY path, line_no, song_path NULLS FIRST, song_record_no NULLS FIRST) - 1
+         AS songplay_id,
+       make_timestamp((ts // 1000) * 1000000) AS start_time, user_id, level, song_id, artist_id,
+       CAST(session_id AS VARCHAR) AS session_id, location, user_agent
+FROM bm"""
+
+BULK_SONGPLAYS_FLOAT32_SQL = f"""WITH {_STAGED_SONGS}, {_STAGED_EVENTS}
+SELECT p.path, p.line_no, CAST(count(s.path) AS BIGINT) AS matches
+FROM (SELECT * FROM se WHERE page = 'NextSong') p
+LEFT JOIN ss s ON p.song = s.title AND p.artist = s.artist_name
+              AND CAST(CAST(p.length AS FLOAT) AS DOUBLE) = s.duration
+GROUP BY p.path, p.line_no"""
+
+TRUNCATE_ARTIST_NAMES_SQL = f"""WITH srec AS (
+  SELECT unnest(list_filter(string_split(body, chr(10)), lambda x: trim(x, {_BLANK_SET}) <> '')) AS j FROM song_files),
+names AS (SELECT DISTINCT json_extract_string(j, '$.artist_name') AS artist_name FROM srec)
+SELECT artist_name,
+       (SELECT left(artist_name, max(k)) FROM range(1, 257) AS t(k) WHERE strlen(left(artist_name, k)) <= 256)
+         AS truncated,
+       CAST(strlen(artist_name) AS INTEGER) AS original_bytes,
+       CAST(strlen((SELECT left(artist_name, max(k)) FROM range(1, 257) AS t(k)
+                    WHERE strlen(left(artist_name, k)) <= 256)) AS INTEGER) AS truncated_bytes
+FROM names WHERE strlen(artist_name) > 256"""
+
+SURPLUS_DUPLICATES_SQL = f"""WITH {_STAGED_SONGS},
+ba AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM ss)
+SELECT artist_id, CAST(count(*) - 1 AS BIGINT) AS surplus FROM ba GROUP BY artist_id HAVING count(*) > 1"""
+
+LOOKUP_MATCH_RATE_SQL = f"""WITH {_FIRST_RECORDS}, {_EVENTS}, {_SONGPLAYS}, {_STAGED_SONGS}, {_STAGED_EVENTS}, {_BULK_MATCHES}
+SELECT 'incremental' AS variant, CAST(count(*) AS BIGINT) AS rows, CAST(count(song_id) AS BIGINT) AS matched,
+       CASE WHEN count(*) > 0 THEN count(song_id) / count(*) END AS rate FROM sp
+UNION ALL
+SELECT 'bulk', CAST(count(*) AS BIGINT), CAST(count(song_id) AS BIGINT),
+       CASE WHEN count(*) > 0 THEN count(song_id) / count(*) END FROM bm"""
+
+ORACLE_SQL.update({
+    "stage_songs": STAGE_SONGS_SQL,
+    "stage_listen_events": STAGE_LISTEN_EVENTS_SQL,
+    "bulk_songs": BULK_SONGS_SQL,
+    "bulk_artists": BULK_ARTISTS_SQL,
+    "bulk_time": BULK_TIME_SQL,
+    "bulk_users": BULK_USERS_SQL,
+    "bulk_songplays": BULK_SONGPLAYS_SQL,
+    "bulk_songplays_float32": BULK_SONGPLAYS_FLOAT32_SQL,
+    "truncate_artist_names": TRUNCATE_ARTIST_NAMES_SQL,
+    "surplus_duplicates": SURPLUS_DUPLICATES_SQL,
+    "lookup_match_rate": LOOKUP_MATCH_RATE_SQL,
+})

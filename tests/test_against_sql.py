@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import audits, city, election, election_sql, music, music_reports, music_sql
+from stellate.plans import audits, city, election, election_sql, music, music_bulk, music_reports, music_sql
 from tests.duck import canonical, duck_rows
 
 QUERIES = {
@@ -52,6 +52,21 @@ QUERIES = {
     "top_artists": music_reports.top_artists,
     "late_log_lines": music_reports.late_log_lines,
     "ambiguous_song_matches": music_reports.ambiguous_song_matches,
+    "stage_songs": music_bulk.stage_songs_table,
+    "stage_listen_events": music_bulk.stage_listen_events_table,
+    "bulk_songs": music_bulk.bulk_songs,
+    "bulk_artists": music_bulk.bulk_artists,
+    "bulk_time": music_bulk.bulk_time,
+    "bulk_users": music_bulk.bulk_users,
+    "bulk_songplays": music_bulk.bulk_songplays,
+    "bulk_songplays_float32": music_bulk.bulk_songplays_float32,
+    "truncate_artist_names": music_reports.truncate_artist_names,
+    "surplus_duplicates": music_reports.surplus_artist_duplicates,
+    "lookup_match_rate": music_reports.lookup_match_rate,
+    "stage_city_census": city.stage_city_census_table,
+    "dim_city": city.dim_city,
+    "location_city_link": city.location_city_link,
+    "votes_per_resident": city.votes_per_resident,
 }
 SQL = {**election_sql.ORACLE_SQL, **music_sql.ORACLE_SQL}
 
@@ -59,7 +74,7 @@ SQL = {**election_sql.ORACLE_SQL, **music_sql.ORACLE_SQL}
 # The odd tables hold votes with a NULL election day, coverage or zone; tables
 # with those required columns must fail instead of storing NULL keys.
 FAILS_ON_ODD = {"dim_date", "dim_election", "dim_location", "fact_votes", "orphan_fact_elections",
-                "section_winners", "vote_type_totals"}
+                "section_winners", "vote_type_totals", "location_city_link", "votes_per_resident"}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
