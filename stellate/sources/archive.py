@@ -14,11 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = ("song_files", "listen_logs", "candidacies", "vote_tallies", "city_census")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    Raw text is parsed, cleaned and hashed row by row before the first
+    shuffle, so a table stored as one row group would be worked through by a
+    single task.  Such a scan is redistributed round-robin over
+    ``defaultParallelism`` partitions.  A scan that already has enough splits -
+    any large table - is returned unchanged, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from the archive folder ``root``."""
+    """Read raw table ``name`` from the archive folder ``root``, spread over the cluster."""
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
