@@ -1,5 +1,6 @@
 """DataFrame operators: first/last per key, dense ids, load modes and quality checks."""
 
+from stellate.operators.conform import conform_to_schema
 from stellate.operators.dedup import keep_first, surplus_duplicates
 from stellate.operators.ids import number_rows
 from stellate.operators.loads import append, full_refresh, insert_if_absent, upsert
@@ -16,6 +17,7 @@ __all__ = [
     "CheckResult",
     "QualityGateError",
     "append",
+    "conform_to_schema",
     "enforce",
     "full_refresh",
     "insert_if_absent",

@@ -155,6 +155,24 @@ def distinct_candidacies(candidacies: DataFrame) -> DataFrame:
 
 # -- fact ------------------------------------------------------------------------
 
+def classify_vote(candidate_cpf, ballot):
+    """(vote_type, party_id) of a tally; the first matching rule wins.
+
+    A matched candidacy with a personal id is a candidate vote; ballot 95 is a
+    blank vote and 96 a null vote; anything else, a NULL ballot included, is a
+    party vote whose party id is the ballot number.
+    """
+    vote_type = (
+        F.when(candidate_cpf.isNotNull(), F.lit("candidate"))
+        .when(ballot == F.lit(BLANK_BALLOT), F.lit("blank_vote"))
+        .when(ballot == F.lit(NULL_BALLOT), F.lit("null_vote"))
+        .otherwise(F.lit("party"))
+    )
+    is_party = (candidate_cpf.isNull() & ~ballot.eqNullSafe(F.lit(BLANK_BALLOT))
+                & ~ballot.eqNullSafe(F.lit(NULL_BALLOT)))
+    return vote_type, F.when(is_party, strict_cast(ballot, "int", "nr_votavel"))
+
+
 def build_fact_votes(votes: DataFrame, candidacies: DataFrame) -> DataFrame:
     """Each tally with its date, hashed keys, candidate or party, vote type and amount.
 
@@ -170,20 +188,13 @@ def build_fact_votes(votes: DataFrame, candidacies: DataFrame) -> DataFrame:
     condition = [votes[v] == cands[f"c_{c}"] for v, c in CANDIDACY_MATCH]
     joined = votes.join(cands, condition, "left")
     cpf = F.col("c_nr_cpf_candidato")
-    ballot = F.col("nr_votavel")
-    vote_type = (
-        F.when(cpf.isNotNull(), F.lit("candidate"))
-        .when(ballot == F.lit(BLANK_BALLOT), F.lit("blank_vote"))
-        .when(ballot == F.lit(NULL_BALLOT), F.lit("null_vote"))
-        .otherwise(F.lit("party"))
-    )
-    is_party = cpf.isNull() & ~ballot.eqNullSafe(F.lit(BLANK_BALLOT)) & ~ballot.eqNullSafe(F.lit(NULL_BALLOT))
+    vote_type, party_id = classify_vote(cpf, F.col("nr_votavel"))
     return joined.select(
         require(parse_day_first_date(F.col("dt_eleicao"), "dt_eleicao"), "dt_eleicao").alias("date"),
         require(location_id(), "location id").alias("location_id"),
         require(election_id(), "election id").alias("election_id"),
         cpf.alias("candidate_id"),
-        F.when(is_party, strict_cast(ballot, "int", "nr_votavel")).alias("party_id"),
+        party_id.alias("party_id"),
         vote_type.alias("vote_type"),
         strict_cast(F.col("qt_votos"), "int", "qt_votos").alias("vote_amount"),
     )

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellate.operators import loads
+from stellate.operators.conform import conform_to_schema
 from stellate.operators.dedup import keep_first, surplus_duplicates
 from stellate.operators.ids import file_line_buckets, number_rows
 from stellate.operators.quality import QualityGateError, enforce, quality_gate, unique_key
+from stellate.sources.election import stage_text_columns
+from stellate.sources.files import read_delimited
+from stellate.sources.staging import stage_table
 from stellate.sources.tables import TableStore
 
 
@@ -92,3 +99,26 @@ def test_gate_reports_then_raises(spark):
         enforce(results)
     with pytest.raises(ValueError, match="unknown check"):
         quality_gate(spark, [("t", empty, "no_such_check", None)])
+
+
+def test_conform_casts_strictly_and_checks_required(spark):
+    target = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("extra", T.DoubleType())])
+    df = spark.createDataFrame([("8", "a"), ("9", None)], "id string, name string")
+    assert [tuple(r) for r in conform_to_schema(df, target, ["id"]).collect()] == [(8, "a", None), (9, None, None)]
+    with pytest.raises(Exception, match="required value is NULL"):
+        conform_to_schema(df, target, ["id", "name"]).collect()
+    with pytest.raises(Exception, match="cannot convert"):
+        conform_to_schema(spark.createDataFrame([("x", "a")], "id string, name string"), target).collect()
+
+
+def test_stage_table_formats_its_location(spark, workdir):
+    path = f"{workdir}/landing/2024/part.csv"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("a,b\n1, \n")
+    store = TableStore(spark, f"{workdir}/wh")
+    stage_table(spark, store, "staging", workdir + "/landing/{year}/*.csv",
+                lambda s, uri: read_delimited(s, uri, ["a", "b"]), lambda df: stage_text_columns(df, ["a", "b"]),
+                year="2024")
+    assert [tuple(r) for r in store.read("staging").collect()] == [("1", None)]
