@@ -19,7 +19,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stellate.functions.checks import require, strict_cast
 from stellate.operators import loads
@@ -30,8 +29,6 @@ from stellate.sources.election import stage_candidacies, stage_city_census, stag
 from stellate.sources.music import first_song_records, parse_events, stage_listen_events, stage_songs
 from stellate.sources.tables import TableStore, scratch_root
 
-COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-
 INCREMENTAL_TABLES = ["songs", "artists", "users", "time", "songplays"]
 INCREMENTAL_KEYS = {"songs": "song_id", "artists": "artist_id", "users": "user_id", "time": "start_time",
                     "songplays": "songplay_id"}
