@@ -23,7 +23,7 @@ SONGPLAY_COLUMNS = [
 ]
 
 
-def _song_side(staged_songs: DataFrame, float32_length: bool = False) -> DataFrame:
+def _song_side(staged_songs: DataFrame) -> DataFrame:
     return staged_songs.select(
         F.col("path").alias("song_path"),
         F.col("record_no").alias("song_record_no"),

@@ -50,8 +50,10 @@ def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger:
     file is addressed through a one-file glob, since the file source expects
     a folder or a pattern.
     """
+    if name not in RAW_TABLES:
+        raise ValueError(f"unknown raw table {name!r}; expected one of {RAW_TABLES}")
     path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = read_raw(spark, root, name).schema
+    schema = spark.read.parquet(path).schema
     if _is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
