@@ -177,7 +177,7 @@ def first_match_per_triple(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def lookup_songs(play_events: DataFrame, songs: DataFrame, artists: DataFrame,
+def lookup_songs(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None,
                  matches: DataFrame | None = None) -> DataFrame:
     """Attach song_id and artist_id to each play by exact (title, artist, length); keeps every play.
 
@@ -196,7 +196,7 @@ def lookup_songs(play_events: DataFrame, songs: DataFrame, artists: DataFrame,
     return play_events.join(matches, cond, "left").drop("title", "artist_name", "duration")
 
 
-def build_songplays(play_events: DataFrame, songs: DataFrame, artists: DataFrame, start_id: int = 1,
+def build_songplays(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None, start_id: int = 1,
                     matches: DataFrame | None = None) -> DataFrame:
     """One row per play, ids looked up by first match, numbered from ``start_id`` in arrival order."""
     looked_up = lookup_songs(play_events, songs, artists, matches).select(
