@@ -128,13 +128,13 @@ def level_changes_report(play_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_listeners_report(play_events: DataFrame, relative_error: float = 0.002) -> DataFrame:
+def approx_daily_listeners_report(play_events: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Exact plays and HyperLogLog++ distinct listeners per UTC day of ts.
 
     The sketch runs in its linear-counting regime for small days, where the
-    only error is two users sharing a register; a relative error of 0.002
-    (2^19 registers, about 420 KB per day being aggregated) keeps that rare
-    enough that even days with a handful of listeners stay within 5%.
+    only error is two users sharing a register; a relative error of 0.005
+    (2^16 registers, about 52 KB per day being aggregated) keeps that rare
+    enough that days with a handful of listeners stay within 5%.
     """
     rows = play_events.where(F.col("user_id_text") != F.lit(""))
     return (
