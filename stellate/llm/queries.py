@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stellate.llm import byte_bpe
 from stellate.llm.packing import pack_documents
 from stellate.llm.shared import table
+from stellate.llm.simhash import near_duplicate_groups
 from stellate.llm.token_counts import context_totals, length_histogram
 from stellate.llm.token_store import stored_layout, write_tokens
 from stellate.sources.tables import scratch_root
@@ -34,3 +35,8 @@ def token_file_layout(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_root(spark, "tokens")
     write_tokens(table(spark, root, "documents"), path, byte_bpe.default_path())
     return stored_layout(spark, path)
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash of three-word shingles of every document, and groups linked by at most 3 differing bits."""
+    return near_duplicate_groups(table(spark, root, "documents"), words=3, max_bits=3)
