@@ -8,8 +8,11 @@ TOKENIZER_DIR.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stellate.llm import byte_bpe
+from stellate.llm.html_text import extracted
+from stellate.llm.language import predicted, train
 from stellate.llm.packing import pack_documents
 from stellate.llm.shared import table
 from stellate.llm.simhash import near_duplicate_groups
@@ -40,3 +43,23 @@ def token_file_layout(spark: SparkSession, root: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash of three-word shingles of every document, and groups linked by at most 3 differing bits."""
     return near_duplicate_groups(table(spark, root, "documents"), words=3, max_bits=3)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from labelled documents outside the held-out quarter."""
+    docs = table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = train(docs.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), predicted(model, F.col("text")).alias("found")
+    ).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"),
+        F.col("found.rejected").alias("rejected"),
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return table(spark, root, "pages").select("page_id", "url", extracted(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
