@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stellate.llm import byte_bpe
 from stellate.llm.html_text import extracted
 from stellate.llm.language import predicted, train
+from stellate.llm.nearest import search
 from stellate.llm.packing import pack_documents
 from stellate.llm.shared import table
 from stellate.llm.simhash import near_duplicate_groups
@@ -63,3 +64,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "pages").select("page_id", "url", extracted(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th vector, in steps of 1/64."""
+    rows = table(spark, root, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = rows.where(finite).select("vec_id", whole.alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
+    return search(queries, vectors, k=20)
