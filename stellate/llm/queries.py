@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import byte_bpe
+from stellate.llm import byte_bpe, syncmers
 from stellate.llm.html_text import extracted
 from stellate.llm.language import predicted, train
 from stellate.llm.nearest import search
 from stellate.llm.packing import pack_documents
 from stellate.llm.shared import table
 from stellate.llm.simhash import near_duplicate_groups
+from stellate.llm.syncmers import with_follower
 from stellate.llm.token_counts import context_totals, length_histogram
 from stellate.llm.token_store import stored_layout, write_tokens
 from stellate.sources.tables import scratch_root
@@ -74,3 +75,27 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = rows.where(finite).select("vec_id", whole.alias("vector"))
     queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
     return search(queries, vectors, k=20)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Syncmer fingerprints of every document, compared with an edited copy and with the next document.
+
+    The edited copy has the last half of its characters replaced by the beginning of the
+    next document, in descending order of doc_id.
+    """
+    docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_follower(
+        docs, "doc_id", {"sketch": syncmers.sketch(F.col("text"))}, {"text": "next_text", "sketch": "next_sketch"}
+    ).withColumn("n_chars", F.char_length("text").cast("long"))
+    replaced = F.floor(F.col("n_chars") / 2).cast("int")
+    kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - replaced)
+    edited = pairs.withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), replaced)))
+    return edited.withColumn("edited_sketch", syncmers.sketch(F.col("edited"))).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        syncmers.fingerprint(F.col("sketch")).alias("fingerprint"),
+        syncmers.fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
+        syncmers.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        syncmers.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
