@@ -7,16 +7,20 @@ TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm import byte_bpe, syncmers
 from stellate.llm.html_text import extracted
 from stellate.llm.language import predicted, train
+from stellate.llm.line_dedup import repeated_lines
 from stellate.llm.nearest import search
 from stellate.llm.packing import pack_documents
 from stellate.llm.shared import table
 from stellate.llm.simhash import near_duplicate_groups
+from stellate.llm.subword_samples import segmentations
 from stellate.llm.syncmers import with_follower
 from stellate.llm.token_counts import context_totals, length_histogram
 from stellate.llm.token_store import stored_layout, write_tokens
@@ -99,3 +103,14 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         syncmers.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         syncmers.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two distinct random segmentations of every document, as SentencePiece ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentations(table(spark, root, "documents"), model, count=2)
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the documents that repeats or nearly repeats an earlier one, and that line."""
+    return repeated_lines(table(spark, root, "documents"))

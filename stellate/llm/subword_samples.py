@@ -221,17 +221,24 @@ def draw(text: str, count: int, known: Lattices, seed: int) -> tuple[list[Sample
         found.append(completed(edges, words, value, at, refused))
 
 
+def log_inclusion(above: float) -> float:
+    """log P(perturbed value > threshold) for a log-probability ``above`` the threshold."""
+    if above < -30:  # 1 - exp(-x) is x
+        return above
+    return math.log(-math.expm1(-math.exp(min(700.0, above))))
+
+
 def segmentations(docs: DataFrame, path: str, count: int = SAMPLES, smoothing: float = 0.3,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """``count`` distinct random segmentations of each whole text, drawn by its key.
 
     Returns key, sample (from 1), ids (SentencePiece ids that decode to the text),
-    log_probability, and inclusion: the chance that a segmentation this probable is among
-    those drawn, by which estimates over samples are weighted.  A null or empty text has one
+    log_probability, and log_inclusion: the logarithm of the chance that a segmentation
+    this probable is among those drawn, by which estimates over samples are weighted.  A null or empty text has one
     segmentation, without ids.  A text with fewer than ``count`` gets them all.  Rows with
     equal keys and texts get equal samples.  ``smoothing`` below 1 evens out the chances.
     """
-    kind = pa.struct([("sample", pa.int32()), ("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())])
+    kind = pa.struct([("sample", pa.int32()), ("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("log_inclusion", pa.float64())])
 
     def sampled(keys: pa.Array, texts: pa.Array) -> pa.Array:
         known = lattices(path, smoothing)
@@ -247,7 +254,7 @@ def segmentations(docs: DataFrame, path: str, count: int = SAMPLES, smoothing: f
                 numbers.append(number)
                 ids.append(piece[sample.edges] if len(sample.edges) else np.zeros(0, np.int32))
                 logs.append(sample.log_chance)
-                chances.append(-math.expm1(-math.exp(min(700.0, sample.log_chance - below))))
+                chances.append(log_inclusion(sample.log_chance - below))
             del piece
             rows.append(len(numbers))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
@@ -255,7 +262,7 @@ def segmentations(docs: DataFrame, path: str, count: int = SAMPLES, smoothing: f
         columns = [pa.array(numbers, pa.int32()), lists, pa.array(logs, pa.float64()), pa.array(chances, pa.float64())]
         return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(kind)))
 
-    returned = "array<struct<sample:int,ids:array<int>,log_probability:double,inclusion:double>>"
+    returned = "array<struct<sample:int,ids:array<int>,log_probability:double,log_inclusion:double>>"
     drawn = F.arrow_udf(sampled, returned)(F.col(key), F.col(text))
     return docs.select(key, F.explode(drawn).alias("__drawn")).select(key, "__drawn.*")
 
