@@ -10,11 +10,11 @@ the positions of the shared shingle rule out most others, and the rest are verif
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,59 +25,104 @@ SIMILARITY = 0.8
 #: Counters of shingle frequency; shingles that share one count together.
 COUNTERS = 1 << 20
 COUNTER_PARTS = 64
-#: Words whose hashes a Python worker keeps.
-CACHED_WORDS = 1_000_000
-#: Characters of text whose shingles are worked out at once.
-CHUNK_CHARS = 4_000_000
+#: Bytes of text worked on at once; a longer text is taken whole.
+CHUNK_BYTES = 2_000_000
 RARITY_BITS = 6
+#: Bits of the filter that tells which lines are to be verified, in maps of 2^15.
+FILTER_MAPS = 2048
 
+BASE = 0x9E3779B97F4A7C15
+#: A random value for each byte; 0 marks white space.
+BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+BYTE_VALUES[np.frombuffer(b" \t\n\r\v\f", np.uint8)] = 0
 
-class _Hashes(dict):
-    """64-bit hashes by word."""
 
-    def __missing__(self, word: str) -> int:
-        value = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value
-        return value
+@lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """BASE^i and BASE^-i modulo 2^64 for i up to ``length``."""
+    inverse = pow(BASE, -1, 1 << 64)
+    factors = np.ones(length + 1, np.uint64)
+    powers = []
+    for base in (BASE, inverse):
+        factors[1:] = base
+        powers.append(np.cumprod(factors, dtype=np.uint64))
+    return powers[0], powers[1]
 
 
-_HASHES = _Hashes()
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(29))
 
 
-def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The line number and hash of every run of WORDS words; shorter lines have none."""
-    words = [line.split() for line in lines]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = np.fromiter(map(_HASHES.__getitem__, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
-    count = len(hashes) - WORDS + 1
-    if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+@dataclass
+class Lines:
+    """Lines of several texts: the text and number of each, a hash of its words, and its shingles."""
+
+    text: np.ndarray
+    number: np.ndarray
+    content: np.ndarray
+    words: np.ndarray
+    owner: np.ndarray  # the line of each shingle
+    shingle: np.ndarray
+
+
+def split_lines(data: np.ndarray, starts: np.ndarray) -> Lines:
+    """Split UTF-8 texts, which begin at ``starts`` in ``data``, into lines and shingles.
+
+    Everything is done on the bytes at once: a word's hash is the difference of two
+    running sums, so no string is made for it.
+    """
+    size = len(data)
+    forward, back = _powers(1 << max(21, size.bit_length()))
+    values = BYTE_VALUES[data]
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(values * forward[:size], out=sums[1:])
+    border = np.zeros(size + 1, bool)
+    border[starts] = border[size] = True
+    ink = values != 0
+    begins = ink.copy()
+    begins[1:] &= ~ink[:-1] | border[1:size]
+    ends = ink.copy()
+    ends[:-1] &= ~ink[1:] | border[1:size]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    words = _mixed((sums[ends] - sums[begins]) * back[begins])
+
+    breaks = np.flatnonzero(data == 10)
+    # A text begins a line, also an empty text; each line break begins another.
+    line_starts = np.concatenate([starts, breaks + 1])
+    text = np.concatenate([np.arange(len(starts)), np.searchsorted(starts, breaks, side="right") - 1])
+    order = np.lexsort((line_starts, text))
+    line_starts, text = line_starts[order], text[order]
+    number = np.arange(len(text)) - np.searchsorted(text, text)
+    line = np.searchsorted(line_starts, begins, side="right") - 1
+    counts = np.bincount(line, minlength=len(text))
+    # Words count with their place in the line, so the order matters.
+    place = np.arange(len(line)) - (np.cumsum(counts) - counts)[line]
+    running = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(_mixed(words + place.astype(np.uint64) * np.uint64(BASE)), out=running[1:])
+    last = np.cumsum(counts)
+    content = _mixed(running[last] - running[last - counts])
+
+    count = max(0, len(words) - WORDS + 1)
     mixed = np.zeros(count, np.uint64)
     for k in range(WORDS):
-        mixed = (mixed ^ hashes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    owner = np.repeat(np.arange(len(lines)), sizes)
-    inside = owner[:count] == owner[WORDS - 1 :]
-    return owner[:count][inside], mixed[inside]
+        mixed = _mixed((mixed ^ words[k : k + count]) * np.uint64(BASE))
+    inside = line[:count] == line[WORDS - 1 :][:count]
+    return Lines(text, number, content.view(np.int64), counts, line[:count][inside], mixed[inside])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int], list[str]]]:
-    """Keys, line numbers and lines of documents, about CHUNK_CHARS at a time."""
-    keys, numbers, lines, chars = [], [], [], 0
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Lines]]:
+    """Keys and lines of documents (key, text), about CHUNK_BYTES at a time."""
     for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1), strict=True):
-            found = (text.as_py() or "").split("\n")
-            keys += [key.as_py()] * len(found)
-            numbers += range(len(found))
-            lines += found
-            chars += sum(map(len, found))
-            if chars >= CHUNK_CHARS:
-                yield keys, numbers, lines
-                keys, numbers, lines, chars = [], [], [], 0
-    if lines:
-        yield keys, numbers, lines
+        column = batch.column(1).fill_null("").cast(pa.large_string())
+        buffers = column.buffers()
+        bounds = np.frombuffer(buffers[1], np.int64)[column.offset :][: len(column) + 1]
+        data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.zeros(0, np.uint8)
+        keys, at = batch.column(0).to_numpy(), 0
+        while at < len(keys):
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + CHUNK_BYTES, side="right")) - 1)
+            yield keys[at:end], split_lines(data[bounds[at] : bounds[end]], bounds[at:end] - bounds[at])
+            at = end
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -90,8 +135,8 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for _, _, lines in _chunks(batches):
-            slots = (shingles(lines)[1] % np.uint64(COUNTERS)).astype(np.int64)
+        for _, lines in _chunks(batches):
+            slots = (lines.shingle % np.uint64(COUNTERS)).astype(np.int64)
             total += np.bincount(slots, minlength=COUNTERS)
         if total.any():
             parts = [total[at : at + width].tobytes() for at in range(0, COUNTERS, width)]
@@ -118,9 +163,10 @@ def rarity_ranks(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
-def _tokens(lines: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each line, rarest first: line numbers and tokens that sort by rarity."""
-    owner, hashes = shingles(lines)
+def _tokens(lines: Lines, chosen: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of the chosen lines, rarest first: line indexes and tokens that sort by rarity."""
+    used = chosen[lines.owner]
+    owner, hashes = lines.owner[used], lines.shingle[used]
     rare = ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
     tokens = (rare << np.uint64(63 - RARITY_BITS)) | (hashes >> np.uint64(RARITY_BITS + 1))
     order = np.lexsort((tokens, owner))
@@ -130,38 +176,93 @@ def _tokens(lines: list[str], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner[new], tokens[new].astype(np.int64)
 
 
+def line_contents(docs: DataFrame) -> DataFrame:
+    """A hash of the words of each line with at least WORDS words: key, line, content."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, lines in _chunks(batches):
+            long = lines.words >= WORDS
+            yield pa.record_batch({
+                "key": keys[lines.text[long]], "line": lines.number[long].astype(np.int32), "content": lines.content[long]
+            })
+
+    return docs.mapInArrow(listed, "key long, line int, content long")
+
+
 def prefixes(docs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
-    """The prefix shingles of the corpus's lines: token, place (in the line's order), size, key and line.
+    """The prefix shingles of the corpus's lines: token, place (in the line's order), size, key, line and content.
 
-    A task lists equal lines once, with their first place.
+    Of equal lines a task lists the one with the smallest key, and others only before it has met that one.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for keys, numbers, lines in _chunks(batches):
-            fresh = []
-            for at, line in enumerate(lines):
-                content = hash(line)
-                if content not in seen:
-                    seen.add(content)
-                    fresh.append(at)
-            owner, tokens = _tokens([lines[at] for at in fresh], ranks)
-            if not len(owner):
-                continue
+        seen, smallest = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for keys, lines in _chunks(batches):
+            own = keys[lines.text]
+            order = np.lexsort((lines.number, own, lines.content))
+            contents, firsts = np.unique(lines.content[order], return_index=True)
+            firsts = order[firsts]
+            at = np.minimum(np.searchsorted(seen, contents), max(0, len(seen) - 1))
+            later = (seen[at] == contents) & (smallest[at] <= own[firsts]) if len(seen) else np.zeros(len(contents), bool)
+            fresh = np.zeros(len(own), bool)
+            fresh[firsts[~later]] = True
+            seen, smallest = np.concatenate([seen, contents[~later]]), np.concatenate([smallest, own[firsts[~later]]])
+            order = np.lexsort((smallest, seen))
+            seen, firsts = np.unique(seen[order], return_index=True)
+            smallest = smallest[order][firsts]
+            owner, tokens = _tokens(lines, fresh, ranks)
             sizes = np.bincount(owner, minlength=len(fresh))
             place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
             size = sizes[owner]
             used = place <= size - np.ceil(similarity * size - 1e-9)
-            lines_used = np.array(fresh)[owner[used]]
+            at = owner[used]
             yield pa.record_batch({
                 "token": tokens[used],
                 "place": place[used].astype(np.int32),
                 "size": size[used].astype(np.int32),
-                "key": pa.array(keys).take(pa.array(lines_used)).cast(pa.int64()),
-                "line": np.array(numbers, np.int32)[lines_used],
+                "key": own[at],
+                "line": lines.number[at].astype(np.int32),
+                "content": lines.content[at],
             })
 
-    return docs.mapInArrow(listed, "token long, place int, size int, key long, line int")
+    return docs.mapInArrow(listed, "token long, place int, size int, key long, line int, content long")
+
+
+def _filter_bits(key: Column | np.ndarray, line: Column | np.ndarray) -> Column | np.ndarray:
+    """A line's bit in the filter; the same arithmetic in Spark and numpy."""
+    bits = FILTER_MAPS << 15
+    return (key % bits * 1_000_003 + line * 9_973) % bits
+
+
+def line_filter(wanted: DataFrame) -> np.ndarray:
+    """A fixed number of bits in which the bit of each wanted line (key, line) is set."""
+    bit = F.pmod(_filter_bits(F.col("key"), F.col("line").cast("long")), F.lit(FILTER_MAPS << 15)) + 1
+    maps = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("map")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    found = np.zeros((FILTER_MAPS, 4096), np.uint8)
+    for row in maps.collect():  # FILTER_MAPS rows of 4 KB at most
+        found[row[0] - 1] = np.frombuffer(row[1], np.uint8)
+    return found.reshape(-1)
+
+
+def line_tokens(docs: DataFrame, wanted: np.ndarray, ranks: np.ndarray) -> DataFrame:
+    """All tokens of the lines in a filter, and of some that share their bits: key, line, tokens."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, lines in _chunks(batches):
+            own = keys[lines.text]
+            bit = _filter_bits(own, lines.number) % (FILTER_MAPS << 15)
+            chosen = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            owner, tokens = _tokens(lines, chosen, ranks)
+            at, firsts = np.unique(owner, return_index=True)
+            yield pa.record_batch({
+                "key": own[at],
+                "line": lines.number[at].astype(np.int32),
+                "tokens": pa.ListArray.from_arrays(np.append(firsts, len(tokens)).astype(np.int32), tokens),
+            })
+
+    return docs.mapInArrow(listed, "key long, line int, tokens array<long>")
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -186,10 +287,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     here = F.struct("key", "line")
 
-    # Equal lines: a hash of each whole line, the first of each kept.
-    lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    long_enough = F.size(F.split(F.trim("content"), r"\s+", WORDS)) >= WORDS
-    hashed = lines.where(long_enough).select("key", "line", F.xxhash64("content", F.lit(1)).alias("content"))
+    # Lines of equal words: the first of each stays.
+    hashed = line_contents(docs)
     firsts = hashed.groupBy("content").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     equal = settled(
         hashed.join(firsts, "content").where(here != F.col("first"))
@@ -199,35 +298,23 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     # Near lines: rows of shingles that several different lines have in their prefixes.
     ranks = rarity_ranks(shingle_counts(docs))
     together = Window.partitionBy("token")
+    equals = Window.partitionBy("token", "content").orderBy("key", "line")
     shared = settled(
         prefixes(docs, ranks, similarity)
+        .repartition("token")  # serves both windows
+        .withColumn("turn", F.row_number().over(equals))
+        .where("turn = 1")
         .withColumn("lines", F.count(F.lit(1)).over(together))
         .where("lines > 1")
-        .drop("lines")
-        .join(equal.select("key", "line"), ["key", "line"], "left_anti")
         .withColumn("first", F.min(F.struct("key", "line", "place", "size")).over(together))
+        .drop("turn", "lines", "content")
     )
 
     wanted = shared.where(here != F.struct("first.key", "first.line"))
     wanted = wanted.select(F.explode(F.array(here, F.struct("first.key", "first.line"))).alias("at")).select("at.*").distinct()
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The tokens of the wanted lines of each document."""
-        for batch in batches:
-            for at in range(batch.num_rows):
-                key, content, numbers = (batch.column(k)[at].as_py() for k in range(3))
-                lines = content.split("\n")
-                owner, tokens = _tokens([lines[n] for n in numbers], ranks)
-                bounds = np.searchsorted(owner, np.arange(len(numbers) + 1)).astype(np.int32)
-                yield pa.record_batch({
-                    "key": pa.array([key] * len(numbers), pa.int64()),
-                    "line": pa.array(numbers, pa.int32()),
-                    "tokens": pa.ListArray.from_arrays(bounds, tokens),
-                })
-
-    by_document = wanted.groupBy("key").agg(F.collect_list("line").alias("lines"))
-    known = settled(docs.join(by_document, "key").select("key", "text", "lines").mapInArrow(sets, "key long, line int, tokens array<long>"))
-
+    # A bit for each wanted line, in a filter of fixed size: other lines that share a bit do no harm.
+    known = settled(line_tokens(docs, line_filter(wanted), ranks))
     def verified(pairs: DataFrame) -> DataFrame:
         """Of pairs (key, line, match_key, match_line), those similar enough, one for each line."""
         own = known.withColumnRenamed("tokens", "own")
