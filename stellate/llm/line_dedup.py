@@ -9,6 +9,7 @@ the positions of the shared shingle rule out most others, and the rest are verif
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,7 +24,7 @@ from stellate.llm.shared import settled
 WORDS = 5
 SIMILARITY = 0.8
 #: Counters of shingle frequency; shingles that share one count together.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 COUNTER_PARTS = 64
 #: Bytes of text worked on at once; a longer text is taken whole.
 CHUNK_BYTES = 2_000_000
@@ -125,36 +126,52 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Lin
             at = end
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur in the whole corpus, in COUNTERS shared counters.
+def survey(docs: DataFrame) -> DataFrame:
+    """One pass over all texts: a hash of each longer line's words, and how often shingles occur.
 
-    Each task counts its own documents, so what moves does not depend on how common a
-    shingle is, and the driver receives COUNTERS numbers however large the corpus is.
+    Rows have either key, line and content, for each line with at least WORDS words, or
+    part and counts: a task's COUNTERS shingle counters in COUNTER_PARTS parts.  What a task
+    reports does not depend on how common a shingle is.
     """
     width = COUNTERS // COUNTER_PARTS
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for _, lines in _chunks(batches):
-            slots = (lines.shingle % np.uint64(COUNTERS)).astype(np.int64)
-            total += np.bincount(slots, minlength=COUNTERS)
+    def surveyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)  # mostly small numbers, so they are sent compressed
+        for keys, lines in _chunks(batches):
+            total += np.bincount((lines.shingle % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            long = lines.words >= WORDS
+            nothing = [pa.nulls(int(long.sum()), kind) for kind in (pa.int32(), pa.binary())]
+            yield pa.record_batch(
+                [pa.array(keys[lines.text[long]]), pa.array(lines.number[long].astype(np.int32)), pa.array(lines.content[long]), *nothing],
+                ["key", "line", "content", "part", "counts"],
+            )
         if total.any():
-            parts = [total[at : at + width].tobytes() for at in range(0, COUNTERS, width)]
-            yield pa.record_batch({"part": pa.array(range(COUNTER_PARTS), pa.int32()), "counts": pa.array(parts, pa.binary())})
+            parts = [zlib.compress(total[at : at + width].tobytes(), 1) for at in range(0, COUNTERS, width)]
+            nothing = [pa.nulls(COUNTER_PARTS, kind) for kind in (pa.int64(), pa.int32(), pa.int64())]
+            yield pa.record_batch(
+                [*nothing, pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())],
+                ["key", "line", "content", "part", "counts"],
+            )
+
+    return docs.mapInArrow(surveyed, "key long, line int, content long, part int, counts binary")
+
+
+def shingle_counts(surveyed: DataFrame) -> np.ndarray:
+    """The counters of all tasks added up; the driver receives COUNTERS numbers however large the corpus is."""
 
-    def summed(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
-        for batch in groups:
+        for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_py(), np.int64)
-        yield pa.record_batch({
-            "part": pa.array(list(total), pa.int32()), "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())
-        })
+                total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
+        sums = [counts.tobytes() for counts in total.values()]
+        yield pa.record_batch({"part": pa.array(list(total), pa.int32()), "counts": pa.array(sums, pa.binary())})
 
-    kinds = "part int, counts binary"
+    parts = surveyed.where("part IS NOT NULL").select("part", "counts").repartition(COUNTER_PARTS, "part")
+    width = COUNTERS // COUNTER_PARTS
     result = np.zeros(COUNTERS, np.int64)
-    for row in docs.mapInArrow(counted, kinds).repartition(COUNTER_PARTS, "part").mapInArrow(summed, kinds).collect():
-        result[row[0] * width : (row[0] + 1) * width] = np.frombuffer(row[1], np.int64)
+    for part, counts in parts.mapInArrow(summed, "part int, counts binary").collect():
+        result[part * width : (part + 1) * width] = np.frombuffer(counts, np.int64)
     return result
 
 
@@ -176,19 +193,6 @@ def _tokens(lines: Lines, chosen: np.ndarray, ranks: np.ndarray) -> tuple[np.nda
     return owner[new], tokens[new].astype(np.int64)
 
 
-def line_contents(docs: DataFrame) -> DataFrame:
-    """A hash of the words of each line with at least WORDS words: key, line, content."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lines in _chunks(batches):
-            long = lines.words >= WORDS
-            yield pa.record_batch({
-                "key": keys[lines.text[long]], "line": lines.number[long].astype(np.int32), "content": lines.content[long]
-            })
-
-    return docs.mapInArrow(listed, "key long, line int, content long")
-
-
 def prefixes(docs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
     """The prefix shingles of the corpus's lines: token, place (in the line's order), size, key, line and content.
 
@@ -235,7 +239,8 @@ def _filter_bits(key: Column | np.ndarray, line: Column | np.ndarray) -> Column
 
 
 def line_filter(wanted: DataFrame) -> np.ndarray:
-    """A fixed number of bits in which the bit of each wanted line (key, line) is set."""
+    """A fixed number of bits: set are those of each wanted line (key, line) and, as line -1, of its document."""
+    wanted = wanted.select("key", F.explode(F.array("line", F.lit(-1))).alias("line"))
     bit = F.pmod(_filter_bits(F.col("key"), F.col("line").cast("long")), F.lit(FILTER_MAPS << 15)) + 1
     maps = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("map")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
@@ -250,10 +255,14 @@ def line_tokens(docs: DataFrame, wanted: np.ndarray, ranks: np.ndarray) -> DataF
     """All tokens of the lines in a filter, and of some that share their bits: key, line, tokens."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, lines in _chunks(batches):
+        def listed_bits(keys: np.ndarray, lines: np.ndarray | int) -> np.ndarray:
+            bit = _filter_bits(keys, lines) % (FILTER_MAPS << 15)
+            return (wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+        some = (batch.filter(pa.array(listed_bits(batch.column(0).to_numpy(), -1))) for batch in batches)
+        for keys, lines in _chunks(some):
             own = keys[lines.text]
-            bit = _filter_bits(own, lines.number) % (FILTER_MAPS << 15)
-            chosen = (wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            chosen = listed_bits(own, lines.number)
             owner, tokens = _tokens(lines, chosen, ranks)
             at, firsts = np.unique(owner, return_index=True)
             yield pa.record_batch({
@@ -265,14 +274,14 @@ def line_tokens(docs: DataFrame, wanted: np.ndarray, ranks: np.ndarray) -> DataF
     return docs.mapInArrow(listed, "key long, line int, tokens array<long>")
 
 
-def _may_match(a: str, b: str, similarity: float) -> Column:
-    """The length and positional filters for two rows that share a prefix shingle."""
+def _may_match(a: str, b: str, before: Column, similarity: float) -> Column:
+    """The length and positional filters for two rows that share a prefix shingle.
+
+    ``before`` bounds how many shingles the lines share before this one.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     needed = similarity / (1 + similarity) * (size_a + size_b) - 1e-6
     rest = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    # Rarer shingles before the first shared one are not shared, so `rest` bounds the overlap there;
-    # at a later shared shingle those before it may be shared too.
-    before = F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
     return (F.least(size_a, size_b) >= similarity * F.greatest(size_a, size_b) - 1e-6) & (rest + before >= needed)
 
 
@@ -288,7 +297,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     here = F.struct("key", "line")
 
     # Lines of equal words: the first of each stays.
-    hashed = line_contents(docs)
+    surveyed = settled(survey(docs))
+    hashed = surveyed.where("part IS NULL").select("key", "line", "content")
     firsts = hashed.groupBy("content").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     equal = settled(
         hashed.join(firsts, "content").where(here != F.col("first"))
@@ -296,7 +306,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     )
 
     # Near lines: rows of shingles that several different lines have in their prefixes.
-    ranks = rarity_ranks(shingle_counts(docs))
+    ranks = rarity_ranks(shingle_counts(surveyed))
     together = Window.partitionBy("token")
     equals = Window.partitionBy("token", "content").orderBy("key", "line")
     shared = settled(
@@ -308,15 +318,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         .where("lines > 1")
         .withColumn("first", F.min(F.struct("key", "line", "place", "size")).over(together))
         .drop("turn", "lines", "content")
+        # Shingles of no other line are gone, so a line can share only the rows that are left before this one.
+        .withColumn("before", F.row_number().over(Window.partitionBy("key", "line").orderBy("place")) - F.lit(1))
     )
 
-    wanted = shared.where(here != F.struct("first.key", "first.line"))
-    wanted = wanted.select(F.explode(F.array(here, F.struct("first.key", "first.line"))).alias("at")).select("at.*").distinct()
-
-    # A bit for each wanted line, in a filter of fixed size: other lines that share a bit do no harm.
-    known = settled(line_tokens(docs, line_filter(wanted), ranks))
     def verified(pairs: DataFrame) -> DataFrame:
         """Of pairs (key, line, match_key, match_line), those similar enough, one for each line."""
+        pairs = settled(pairs)
+        ends = F.explode(F.array(F.struct("key", "line"), F.struct(F.col("match_key").alias("key"), F.col("match_line").alias("line"))))
+        # A bit for each wanted line, in a filter of fixed size: other lines that share a bit do no harm.
+        known = settled(line_tokens(docs, line_filter(pairs.select(ends.alias("at")).select("at.*")), ranks))
         own = known.withColumnRenamed("tokens", "own")
         other = known.select(F.col("key").alias("match_key"), F.col("line").alias("match_line"), F.col("tokens").alias("other"))
         common = F.size(F.array_intersect("own", "other"))
@@ -329,16 +340,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         return found.groupBy("key", "line").agg(least).select("key", "line", "match.*")
 
     # Most members of a large group match the first line of the group: compare with that one first.
-    near = shared.alias("a").where(here != F.struct("first.key", "first.line")).where(_may_match("a", "first", similarity))
+    near = shared.alias("a").where(here != F.struct("first.key", "first.line")).where(_may_match("a", "first", F.col("before"), similarity))
     with_first = settled(verified(
         near.select("key", "line", F.col("first.key").alias("match_key"), F.col("first.line").alias("match_line")).distinct()
     ))
     # Lines without a match so far are compared with all earlier lines that share a shingle.
     others = shared.join(with_first, ["key", "line"], "left_anti").where(here != F.struct("first.key", "first.line"))
     pairs = (
-        others.alias("a").join(shared.select("token", "key", "line", "place", "size").alias("b"), "token")
+        others.alias("a").join(shared.drop("first").alias("b"), "token")
         .where((F.struct("b.key", "b.line") < F.struct("a.key", "a.line")) & (F.struct("b.key", "b.line") != F.struct("a.first.key", "a.first.line")))
-        .where(_may_match("a", "b", similarity))
+        .where(_may_match("a", "b", F.least("a.before", "b.before"), similarity))
         .select("a.key", "a.line", F.col("b.key").alias("match_key"), F.col("b.line").alias("match_line"))
         .distinct()
     )
