@@ -17,9 +17,32 @@ def require(col: Column, what: str) -> Column:
     return F.when(col.isNull(), F.raise_error(F.lit(f"required value is NULL: {what}"))).otherwise(col)
 
 
+#: What counts as a decimal number; Spark's own cast also takes "1d" and "NaN".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def number_or_null(col: Column, to: str) -> Column:
+    """Cast text to a number type, NULL where it is not written as a number."""
+    if to in ("double", "float"):
+        return F.when(col.cast("string").rlike(NUMBER), col.try_cast(to))
+    return col.try_cast(to)
+
+
+def strict_json_object(text: Column) -> Column:
+    """``text`` unchanged if it is one JSON object and nothing else, NULL if NULL; else the job fails.
+
+    ``from_json`` stops reading after the first object, so text behind it, a second
+    object and an empty line would pass unseen.
+    """
+    trimmed = F.trim(text)
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    whole = trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(single, F.lit(False))
+    return F.when(text.isNull() | whole, text).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), text)))
+
+
 def strict_cast(col: Column, to: str, what: str) -> Column:
     """Cast ``col`` to ``to``; a non-NULL value that does not convert fails the job."""
-    converted = col.try_cast(to)
+    converted = number_or_null(col, to)
     return F.when(
         col.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot convert {what} to {to}: "), col.cast("string"))),

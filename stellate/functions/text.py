@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,10 +48,21 @@ def truncate_utf8(col: Column, width: int = DEFAULT_TEXT_WIDTH) -> Column:
     return F.when(F.octet_length(col) > width, _cut_utf8(col, width)).otherwise(col)
 
 
+def _accented_letters() -> tuple[str, str]:
+    """Letters that Unicode writes as a base letter with marks, up to U+024F, and those bases."""
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in range(0xC0, 0x250)]
+    marked = [(letter, parts[0]) for letter, parts in pairs if len(parts) > 1]
+    return "".join(letter for letter, _ in marked), "".join(base for _, base in marked)
+
+
+ACCENTED, BASES = _accented_letters()
+#: Accents that follow their letter as characters of their own.
+MARKS = "".join(map(chr, range(0x300, 0x370)))
+
+
 def fold_case_and_accents(col: Column) -> Column:
-    """A comparison form of ``col`` that ignores letter case and diacritics.
+    """A comparison form of ``col`` that ignores letter case and diacritics, and nothing else.
 
-    Uses Spark's ICU collation, so equality and join keys on the result match
-    ``São Paulo`` with ``SAO PAULO`` without a Python UDF.
+    ``São Paulo`` equals ``SAO PAULO``, but ``Æ`` stays apart from ``ae`` and ``º`` from ``o``.
     """
-    return F.collate(col, "UNICODE_CI_AI")
+    return F.lower(F.translate(col, ACCENTED + MARKS, BASES))

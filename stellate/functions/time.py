@@ -49,11 +49,15 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
     }
 
 
+#: The date pattern alone would also take "001/10/2022".
+DAY_FIRST_DIGITS = r"^\d{1,2}/\d{1,2}/\d{4}"
+
+
 def parse_day_first_date(text: Column, what: str = "date") -> Column:
     """Parse ``d/M/yyyy`` text; NULL stays NULL and an invalid date fails the job."""
     # One parse per value: the parsed local midnight is cast back to a date in
     # the same session zone, so the calendar date is the one written.
-    parsed = F.try_to_timestamp(text, F.lit(DAY_FIRST_DATE))
+    parsed = F.when(text.rlike(DAY_FIRST_DIGITS + "$"), F.try_to_timestamp(text, F.lit(DAY_FIRST_DATE)))
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid day-first {what}: "), text)),
@@ -66,7 +70,7 @@ def parse_day_first_datetime(date_text: Column, time_text: Column, what: str = "
     NULL when either part is NULL; an invalid pair fails the job.
     """
     text = F.concat(date_text, F.lit(" "), time_text)
-    parsed = F.try_to_timestamp(text, F.lit(DAY_FIRST_DATETIME))
+    parsed = F.when(text.rlike(DAY_FIRST_DIGITS), F.try_to_timestamp(text, F.lit(DAY_FIRST_DATETIME)))
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid day-first {what}: "), text)),

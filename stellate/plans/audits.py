@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.functions.checks import number_or_null
 from stellate.functions.text import BLANK_CHARACTERS
 from stellate.operators.quality import surplus_rows
 from stellate.plans import city, election, music, music_bulk
@@ -76,7 +77,7 @@ def column_type_audit(events: DataFrame) -> DataFrame:
         value = F.col(f"e.{key}")
         present = value.isNotNull() & (F.btrim(value, F.lit(BLANK_CHARACTERS)) != F.lit(""))
         aggs += [F.count_if(present).alias(f"{key}__present"),
-                 F.count_if(present & value.try_cast(kind).isNull()).alias(f"{key}__bad")]
+                 F.count_if(present & number_or_null(value, kind).isNull()).alias(f"{key}__bad")]
     wide = events.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(k).alias("key_name"), F.lit(t).alias("expected_type"),

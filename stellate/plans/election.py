@@ -253,7 +253,9 @@ def votes_by_party_report(fact: DataFrame, dim_party: DataFrame) -> DataFrame:
         .groupBy("party_id")
         .agg(F.count(F.lit(1)).alias("tallies"), F.sum("vote_amount").cast("long").alias("vote_sum"))
     )
-    parties = dim_party.select(F.col("id").alias("party_id"), "party_name", "abbreviation")
+    # A number written in two ways ("13", "013") has two party rows; one of them names it.
+    named = F.min(F.struct("party_name", "abbreviation")).alias("named")
+    parties = dim_party.groupBy(F.col("id").alias("party_id")).agg(named).select("party_id", "named.*")
     return per_party.join(parties, "party_id", "left").select(
         "party_id", "party_name", "abbreviation", "tallies", "vote_sum"
     )

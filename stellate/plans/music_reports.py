@@ -128,13 +128,11 @@ def level_changes_report(play_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_listeners_report(play_events: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Exact plays and HyperLogLog++ distinct listeners per UTC day of ts.
+def approx_daily_listeners_report(play_events: DataFrame, log_registers: int = 15) -> DataFrame:
+    """Exact plays and estimated distinct listeners per UTC day of ts.
 
-    The sketch runs in its linear-counting regime for small days, where the
-    only error is two users sharing a register; a relative error of 0.005
-    (2^16 registers, about 52 KB per day being aggregated) keeps that rare
-    enough that days with a handful of listeners stay within 5%.
+    The sketch has 2^``log_registers`` registers (about 32 KB a day at 15), an error of
+    about 0.6%, and counts a handful of listeners exactly.
     """
     rows = play_events.where(F.col("user_id_text") != F.lit(""))
     return (
@@ -142,7 +140,7 @@ def approx_daily_listeners_report(play_events: DataFrame, relative_error: float
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("plays"),
-            F.approx_count_distinct("user_id_text", relative_error).cast("double").alias("approx_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id_text", log_registers)).cast("double").alias("approx_users"),
         )
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stellate.functions.checks import strict_cast
+from stellate.functions.checks import strict_cast, strict_json_object
 from stellate.functions.text import blank_to_null, truncate_utf8
 
 # Columns of the candidacy extract, in file order.
@@ -85,7 +85,13 @@ def stage_city_census(census_lines: DataFrame) -> DataFrame:
     Other keys are ignored; blank text is NULL; counts accept a JSON integer or
     a string holding one; an invalid line or value fails the job.
     """
-    as_map = F.from_json(F.col("line"), "map<string,string>", {"mode": "FAILFAST"})
+    as_map = F.from_json(strict_json_object(F.col("line")), "map<string,string>", {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+    # The map holds text only, so a flag written as text is told from the line itself.
+    text_flag = F.col("line").rlike(r'(?i)"capital"\s*:\s*"\s*(true|false)\s*"')
+    census_lines = census_lines.withColumn(
+        "line",
+        F.when(text_flag, F.raise_error(F.concat(F.lit("capital flag is text: "), F.col("line")))).otherwise(F.col("line")),
+    )
     lowered = census_lines.select(F.transform_keys(as_map, lambda k, v: F.lower(k)).alias("m"))
     cols = [blank_to_null(F.try_element_at(F.col("m"), F.lit(c))).alias(c) for c in CENSUS_TEXT]
     cols.append(_census_flag(blank_to_null(F.try_element_at(F.col("m"), F.lit("capital")))).alias("capital"))

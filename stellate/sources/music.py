@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellate.functions.checks import strict_cast
+from stellate.functions.checks import strict_cast, strict_json_object
 from stellate.functions.text import BLANK_CHARACTERS, DEFAULT_TEXT_WIDTH, blank_to_null, truncate_utf8
 
 # Keys of a song record, in file order, with their column types.
@@ -55,7 +55,7 @@ EVENT_FIELDS: list[tuple[str, str, str, int | None]] = [
 
 PLAY_PAGE = "NextSong"
 
-FAILFAST = {"mode": "FAILFAST"}
+FAILFAST = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 
 def _text_schema(keys: list[str]) -> T.StructType:
@@ -68,7 +68,7 @@ def parse_json_text(col: Column, keys: list[str]) -> Column:
     Missing keys and JSON null give NULL; numbers and booleans keep their JSON
     text; invalid JSON fails the job.
     """
-    return F.from_json(col, _text_schema(keys), FAILFAST)
+    return F.from_json(strict_json_object(col), _text_schema(keys), FAILFAST)
 
 
 # -- song catalogue ------------------------------------------------------------
