@@ -27,8 +27,7 @@ SPLIT = regex.compile(
 )
 #: A text may be cut before a space unless that space has white space on both sides.
 UNSAFE_SPACE = re.compile(f" (?<=[{WHITE_SPACE}] )[{WHITE_SPACE}]")
-#: Words of one generation of the cache; it holds two at most.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 #: Longer words (a line of base64, text without spaces) are encoded but not kept.
 CACHED_WORD_LENGTH = 64
 
@@ -49,12 +48,9 @@ class _Words(dict):
     def __init__(self, encoder: ByteBpe) -> None:
         super().__init__()
         self.encoder = encoder
-        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if word in self.older:
-            ids = self.older[word]
-        elif word.isalpha():
+        if word.isalpha():
             ids = self.encoder.encode_piece(" " + word)
         elif word[-1:] in (",", ".") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self.encoder.marks[word[-1]]
@@ -62,7 +58,6 @@ class _Words(dict):
             ids = self.encoder.encode_plain(" " + word)
         if len(word) <= CACHED_WORD_LENGTH:
             if len(self) >= CACHED_WORDS:
-                self.older = dict(self)  # words still in use come back from there
                 self.clear()
             self[word] = ids
         return ids
