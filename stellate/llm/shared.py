@@ -18,13 +18,18 @@ def settled(df: DataFrame) -> DataFrame:
 
     Later steps read those rows, also after executors were lost.  The folder is
     the one in ``spark.checkpoint.dir``, which a cluster's machines share; only a
-    session without one (a single machine) gets a temporary folder.
+    session without one (a single machine) gets a temporary folder.  The shuffle
+    files behind ``df`` are not needed any more; Spark deletes them once the JVM
+    has collected the plan, which is asked for here rather than left to chance.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    rows = df.checkpoint()
+    del df
+    context._jvm.System.gc()
+    return rows
 
 
 def ranks_within(df: DataFrame, key: str, order: list[str], rank: str, parts: int = 256) -> DataFrame:
