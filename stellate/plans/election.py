@@ -88,7 +88,7 @@ def build_dim_candidate(candidacies: DataFrame) -> DataFrame:
     )
     order = [F.col("extracted_at").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in CANDIDATE_COLUMNS[1:]]
     latest = keep_first(rows, ["cpf_number"], order)
-    return latest.select(*CANDIDATE_COLUMNS)
+    return latest.withColumn("name", require(F.col("name"), "candidate name")).select(*CANDIDATE_COLUMNS)
 
 
 def build_dim_election(votes: DataFrame) -> DataFrame:
@@ -127,24 +127,24 @@ def build_dim_location(votes: DataFrame) -> DataFrame:
 
 
 def build_dim_party(candidacies: DataFrame, chronological: bool = False) -> DataFrame:
-    """Per party number (as text), name and abbreviation of its latest row.
+    """Per party number, name and abbreviation of its latest row; ``13`` and ``013`` are one party.
 
     By default "latest" is the greatest election-day text (NULL greatest), as
     day-first text sorts; ``chronological=True`` compares parsed dates instead
-    (NULL dates lose).
+    (NULL dates lose).  A missing number, name or abbreviation fails the job.
     """
-    rows = candidacies.select("nr_partido", "dt_eleicao", F.col("nm_partido").alias("party_name"),
+    number = require(strict_cast(F.col("nr_partido"), "int", "nr_partido"), "nr_partido")
+    rows = candidacies.select(number.alias("id"), "dt_eleicao", F.col("nm_partido").alias("party_name"),
                               F.col("sg_partido").alias("abbreviation"))
     if chronological:
         recency = parse_day_first_date(F.col("dt_eleicao"), "dt_eleicao").desc_nulls_last()
     else:
         recency = F.col("dt_eleicao").desc_nulls_first()
     order = [recency, F.col("party_name").asc_nulls_last(), F.col("abbreviation").asc_nulls_last()]
-    latest = keep_first(rows, ["nr_partido"], order)
-    return latest.select(
-        strict_cast(F.col("nr_partido"), "int", "nr_partido").alias("id"),
+    return keep_first(rows, ["id"], order).select(
+        "id",
         require(F.col("party_name"), "nm_partido").alias("party_name"),
-        "abbreviation",
+        require(F.col("abbreviation"), "sg_partido").alias("abbreviation"),
     )
 
 
@@ -253,7 +253,7 @@ def votes_by_party_report(fact: DataFrame, dim_party: DataFrame) -> DataFrame:
         .groupBy("party_id")
         .agg(F.count(F.lit(1)).alias("tallies"), F.sum("vote_amount").cast("long").alias("vote_sum"))
     )
-    # A number written in two ways ("13", "013") has two party rows; one of them names it.
+    # One name for each number, also with a stored party table that repeats one.
     named = F.min(F.struct("party_name", "abbreviation")).alias("named")
     parties = dim_party.groupBy(F.col("id").alias("party_id")).agg(named).select("party_id", "named.*")
     return per_party.join(parties, "party_id", "left").select(

@@ -93,7 +93,7 @@ def _party(order: str) -> str:
     return f"""
 SELECT CAST(nr_partido AS INTEGER) AS id, party_name, abbreviation FROM (
   SELECT nr_partido, nm_partido AS party_name, sg_partido AS abbreviation,
-         row_number() OVER (PARTITION BY nr_partido
+         row_number() OVER (PARTITION BY CAST(nr_partido AS INTEGER)
                             ORDER BY {order}, nm_partido ASC NULLS LAST, sg_partido ASC NULLS LAST) AS rn
   FROM sc) WHERE rn = 1
 """

@@ -196,10 +196,10 @@ def lookup_songs(play_events: DataFrame, songs: DataFrame | None, artists: DataF
     return play_events.join(matches, cond, "left").drop("title", "artist_name", "duration")
 
 
-def build_songplays(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None, start_id: int = 1,
-                    matches: DataFrame | None = None) -> DataFrame:
-    """One row per play, ids looked up by first match, numbered from ``start_id`` in arrival order."""
-    looked_up = lookup_songs(play_events, songs, artists, matches).select(
+def songplay_rows(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None,
+                  matches: DataFrame | None = None) -> DataFrame:
+    """One row per play, ids looked up by first match; not numbered, which is all that reports need."""
+    return lookup_songs(play_events, songs, artists, matches).select(
         "path",
         "line_no",
         require(epoch_millis_to_timestamp(F.col("ts")), "start_time").alias("start_time"),
@@ -211,8 +211,13 @@ def build_songplays(play_events: DataFrame, songs: DataFrame | None, artists: Da
         "location",
         "user_agent",
     )
-    numbered = number_rows(looked_up, arrival(), file_line_buckets(), "songplay_id", start_id)
-    return numbered.select(*SONGPLAY_COLUMNS)
+
+
+def build_songplays(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None, start_id: int = 1,
+                    matches: DataFrame | None = None) -> DataFrame:
+    """The plays of ``songplay_rows``, numbered from ``start_id`` in arrival order."""
+    rows = songplay_rows(play_events, songs, artists, matches)
+    return number_rows(rows, arrival(), file_line_buckets(), "songplay_id", start_id).select(*SONGPLAY_COLUMNS)
 
 
 # -- archive-level entry points --------------------------------------------------------

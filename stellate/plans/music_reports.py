@@ -175,6 +175,41 @@ def truncation_report(names: DataFrame, width: int = 256) -> DataFrame:
     )
 
 
+def songs_played_together_report(songplays: DataFrame) -> DataFrame:
+    """Pairs of songs played in the same sessions, with the Jaccard similarity of their session sets.
+
+    Each song counts once per session, so repeated plays add no pairs.
+    """
+    session = F.struct("user_id", "session_id").alias("session")
+    heard = songplays.where(F.col("song_id").isNotNull()).select(session, "song_id").distinct()
+    a, b = (heard.select("session", F.col("song_id").alias(name)) for name in ("song_a", "song_b"))
+    pairs = a.join(b, "session").where(F.col("song_a") < F.col("song_b")).groupBy("song_a", "song_b").agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    totals = heard.groupBy("song_id").agg(F.count(F.lit(1)).alias("total"))
+    for side in ("a", "b"):
+        pairs = pairs.join(totals.select(F.col("song_id").alias(f"song_{side}"),
+                                         F.col("total").alias(f"sessions_{side}")), f"song_{side}")
+    either = F.col("sessions_a") + F.col("sessions_b") - F.col("sessions")
+    return pairs.select("song_a", "song_b", "sessions", "sessions_a", "sessions_b",
+                        (F.col("sessions") / either).alias("similarity"))
+
+
+def listener_retention_report(songplays: DataFrame) -> DataFrame:
+    """Listeners of each weekly cohort who still play songs in later weeks; weeks begin on Monday."""
+    week = F.date_trunc("week", F.col("start_time")).cast("date")
+    weeks = songplays.select("user_id", week.alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    active = weeks.withColumn("cohort_week", cohort).groupBy(
+        "cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_after")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    # Everyone in a cohort plays in its first week.
+    everyone = F.max(F.when(F.col("weeks_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", everyone).withColumn(
+        "retention", F.col("active_users") / F.col("cohort_users")
+    )
+
+
 # -- archive-level entry points ----------------------------------------------------------
 
 def _incremental(spark: SparkSession, root: str):
@@ -186,25 +221,25 @@ def _incremental(spark: SparkSession, root: str):
 
 def _songplays(spark: SparkSession, root: str) -> DataFrame:
     play_events, songs, artists = _incremental(spark, root)
-    return music.build_songplays(play_events, songs, artists)
+    return music.songplay_rows(play_events, songs, artists)
 
 
 def top_songs(spark: SparkSession, root: str) -> DataFrame:
     """Ten most played matched songs."""
     play_events, songs, artists = _incremental(spark, root)
-    return top_songs_report(music.build_songplays(play_events, songs, artists), songs)
+    return top_songs_report(music.songplay_rows(play_events, songs, artists), songs)
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Ten artists with most matched plays."""
     play_events, songs, artists = _incremental(spark, root)
-    return top_artists_report(music.build_songplays(play_events, songs, artists), artists)
+    return top_artists_report(music.songplay_rows(play_events, songs, artists), artists)
 
 
 def most_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Ten users with most plays."""
     play_events, songs, artists = _incremental(spark, root)
-    songplays = music.build_songplays(play_events, songs, artists)
+    songplays = music.songplay_rows(play_events, songs, artists)
     return most_active_users_report(songplays, music.build_users(play_events))
 
 
@@ -233,13 +268,13 @@ def plays_by_level(spark: SparkSession, root: str) -> DataFrame:
 def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Plays per hour of day."""
     play_events, songs, artists = _incremental(spark, root)
-    return plays_by_hour_report(music.build_songplays(play_events, songs, artists), music.build_time(play_events))
+    return plays_by_hour_report(music.songplay_rows(play_events, songs, artists), music.build_time(play_events))
 
 
 def plays_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Plays and listeners per weekday."""
     play_events, songs, artists = _incremental(spark, root)
-    return plays_by_weekday_report(music.build_songplays(play_events, songs, artists), music.build_time(play_events))
+    return plays_by_weekday_report(music.songplay_rows(play_events, songs, artists), music.build_time(play_events))
 
 
 def level_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -358,3 +393,13 @@ def ambiguous_song_matches(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue triples that match more than one song id."""
     recs = music.first_records(spark, root)
     return ambiguous_matches_report(music.build_songs(recs), music.build_artists(recs))
+
+
+def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of songs played in the same listening sessions."""
+    return songs_played_together_report(_songplays(spark, root))
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each weekly cohort of listeners still active in later weeks."""
+    return listener_retention_report(_songplays(spark, root))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("song_files", "listen_logs", "candidacies", "vote_tallies", "city_census")
+RAW_TABLES = ("song_files", "listen_logs", "candidacies", "vote_tallies", "section_electorate", "city_census")
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -38,6 +38,12 @@ VOTE_COLUMNS = [
     "nr_zona", "nr_secao", "cd_cargo", "ds_cargo", "nr_votavel", "nm_votavel", "qt_votos",
 ]
 
+# Columns of the voter-roll extract, in file order.
+ELECTORATE_COLUMNS = [
+    "dt_geracao", "hh_geracao", "ano_eleicao", "nr_turno", "cd_eleicao", "ds_eleicao", "dt_eleicao", "sg_uf",
+    "cd_municipio", "nm_municipio", "nr_zona", "nr_secao", "qt_eleitor",
+]
+
 # Census keys bound to staging columns (matched in any case).
 CENSUS_TEXT = ["city", "state"]
 CENSUS_COUNTS = ["ibge_res_pop", "ibge_res_pop_bras", "ibge_res_pop_estr", "ibge_du", "ibge_du_urban", "ibge_du_rural"]
@@ -68,6 +74,11 @@ def stage_vote_tallies(raw: DataFrame) -> DataFrame:
     return stage_text_columns(raw, VOTE_COLUMNS)
 
 
+def stage_section_electorate(raw: DataFrame) -> DataFrame:
+    """The voter-roll extract, registered voters per section, as 13 staged text columns."""
+    return stage_text_columns(raw, ELECTORATE_COLUMNS)
+
+
 def _census_flag(text: Column) -> Column:
     """JSON true/false, or 1/0 as a number or text, to a boolean; anything else fails."""
     lowered = F.lower(text)
