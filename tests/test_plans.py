@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import city, election, music, music_bulk, music_reports
+from stellate.plans import city, election, music, music_bulk, music_reports, vote_results
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -13,6 +13,8 @@ QUERIES = [
     election.fact_votes, election.votes_by_gender, election.dim_candidate, election.section_winners,
     city.location_city_link, music.incremental_songplays, music_bulk.bulk_songplays, music_bulk.bulk_users,
     music_reports.top_artists, music_reports.level_changes,
+    music_reports.songs_played_together, vote_results.election_results, vote_results.section_turnout,
+    vote_results.party_urban_correlation,
 ]
 
 
@@ -37,3 +39,8 @@ def test_report_scans_only_the_columns_it_needs(spark, sf001, capsys):
     text = plan_text(election.votes_by_gender(spark, sf001), capsys)
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema") and "qt_votos" in line]
     assert schemas and all("nm_votavel" not in s and "ds_eleicao" not in s for s in schemas)
+
+
+def test_reports_on_plays_scan_the_log_once(spark, sf001, capsys):
+    text = plan_text(music_reports.plays_by_level(spark, sf001), capsys)
+    assert text.count("listen_logs.parquet") == 1
