@@ -71,10 +71,12 @@ QUERIES = {
 SQL = {**election_sql.ORACLE_SQL, **music_sql.ORACLE_SQL}
 
 
-# The odd tables hold votes with a NULL election day, coverage or zone; tables
-# with those required columns must fail instead of storing NULL keys.
+# The odd tables hold votes with a NULL election day, coverage or zone, and candidacies
+# without a party number or any name; tables with those required columns must fail
+# instead of storing NULLs.
 FAILS_ON_ODD = {"dim_date", "dim_election", "dim_location", "fact_votes", "orphan_fact_elections",
-                "section_winners", "vote_type_totals", "location_city_link", "votes_per_resident"}
+                "section_winners", "vote_type_totals", "location_city_link", "votes_per_resident",
+                "dim_candidate", "dim_party", "dim_party_chronological", "votes_by_party"}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
