@@ -1,7 +1,8 @@
 """Remove lines that repeat, or nearly repeat, an earlier line of the corpus.
 
 Two lines match if the sets of their five-word shingles have a Jaccard similarity of 0.8
-or more.  The matching lines are found with an exact set-similarity join: each line's
+or more.  A line of fewer words is a single shingle, so it matches equal lines only.  The
+matching lines are found with an exact set-similarity join: each line's
 shingles are put in order of rarity, and only the first few, its prefix, are compared.
 Lines that share no shingle of their prefixes cannot match; the length of the lines and
 the positions of the shared shingle rule out most others, and the rest are verified.
@@ -127,9 +128,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Lin
 
 
 def survey(docs: DataFrame) -> DataFrame:
-    """One pass over all texts: a hash of each longer line's words, and how often shingles occur.
+    """One pass over all texts: a hash of each line's words, and how often shingles occur.
 
-    Rows have either key, line and content, for each line with at least WORDS words, or
+    Rows have either key, line and content, for each line that is not blank, or
     part and counts: a task's COUNTERS shingle counters in COUNTER_PARTS parts.  What a task
     reports does not depend on how common a shingle is.
     """
@@ -139,10 +140,10 @@ def survey(docs: DataFrame) -> DataFrame:
         total = np.zeros(COUNTERS, np.int64)  # mostly small numbers, so they are sent compressed
         for keys, lines in _chunks(batches):
             total += np.bincount((lines.shingle % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-            long = lines.words >= WORDS
-            nothing = [pa.nulls(int(long.sum()), kind) for kind in (pa.int32(), pa.binary())]
+            inked = lines.words > 0
+            nothing = [pa.nulls(int(inked.sum()), kind) for kind in (pa.int32(), pa.binary())]
             yield pa.record_batch(
-                [pa.array(keys[lines.text[long]]), pa.array(lines.number[long].astype(np.int32)), pa.array(lines.content[long]), *nothing],
+                [pa.array(keys[lines.text[inked]]), pa.array(lines.number[inked].astype(np.int32)), pa.array(lines.content[inked]), *nothing],
                 ["key", "line", "content", "part", "counts"],
             )
         if total.any():
@@ -288,8 +289,8 @@ def _may_match(a: str, b: str, before: Column, similarity: float) -> Column:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """The lines that match an earlier line: key, line (from 0), match_key, match_line and similarity.
 
-    Earlier means a smaller key, or the same document further up.  Lines of fewer than
-    five words never count as repeats.  A line is listed once, with one of the earlier
+    Earlier means a smaller key, or the same document further up.  Lines of equal words
+    match whatever their length; blank lines never do.  A line is listed once, with one of the earlier
     lines that it matches.  Keys are whole numbers; rows with a null key are left out.
     Null texts have no lines.
     """
@@ -359,14 +360,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 def without_lines(docs: DataFrame, repeats: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents without the given lines (key, line), other columns unchanged.
 
-    A document that loses all its lines is dropped: its text stands in others.
+    A document that loses lines and keeps only blank ones is dropped: its text stands in others.
     """
     gone = repeats.groupBy(F.col(key).alias("__key")).agg(F.collect_set("line").alias("__gone"))
     kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("__gone", at))
     return (
         docs.join(gone, F.col(key) == F.col("__key"), "left")
         .withColumn("__kept", F.when(F.col("__gone").isNotNull(), kept))
-        .where(F.col("__gone").isNull() | (F.size("__kept") > 0))
+        .where(F.col("__gone").isNull() | F.exists("__kept", lambda line: line.rlike(r"\S")))
         .withColumn(text, F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n")))
         .select(*docs.columns)
     )

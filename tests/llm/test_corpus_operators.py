@@ -169,7 +169,7 @@ def test_repeated_lines_equal_brute_force(spark):
         rows.append((doc_id, "\n".join(lines), "en", 0))
         for number, line in enumerate("\n".join(lines).split("\n")):
             words = line.split()
-            own = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+            own = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
             if own and any(len(own & other) >= 0.8 * len(own | other) for other in sets):
                 expected.add((doc_id, number))
             if own:
@@ -182,6 +182,14 @@ def test_repeated_lines_equal_brute_force(spark):
     assert 99 in kept and all(not any((d, n) in expected for n in range(9)) or kept.get(d) != t for d, t, _, _ in rows)
 
 
+def test_short_lines_repeat_and_blank_rests_go(spark):
+    texts = ["Of the.\n\n漢字仮名交じり文", "Of  the.\nnew", "漢字仮名交じり文\n \nOf the.\n", " \n", "Of them."]
+    docs = spark.createDataFrame([(i, t, "en", i) for i, t in enumerate(texts)], SCHEMA)
+    found = repeated_lines(docs)
+    assert {(r.doc_id, r.line, r.match_key, r.match_line) for r in found.collect()} == {(1, 0, 0, 0), (2, 0, 0, 2), (2, 2, 0, 0)}
+    assert {r.doc_id: r.text for r in without_lines(docs, found).collect()} == {0: texts[0], 1: "new", 3: " \n", 4: "Of them."}
+
+
 def test_fingerprints(docs):
     pairs = syncmers.with_follower(docs.select("doc_id", "text"), "doc_id", {"sketch": syncmers.sketch(F.col("text"))}, {"doc_id": "next"})
     rows = {r.doc_id: r for r in pairs.withColumn("alike", syncmers.likeness(F.col("sketch"), F.col("sketch"))).collect()}
