@@ -3,8 +3,9 @@
 The standard library's streaming parser reports tags and text as it meets them.  Each
 block element (a paragraph, a heading, a list item) counts as one line with a ratio of
 text to tags.  The ratios are smoothed with a Gaussian along the page, and the lines
-above a threshold mark where the main text is.  The innermost element around most of
-that text is the article: its short lines count too, such as its heading.  What the page
+above a threshold mark where the main text is.  The innermost element around all of
+that text is the article, or the article or main element that this one lies in: its
+short lines count too, such as its heading.  What the page
 itself marks as navigation, advertising, notices or comments never does.
 """
 
@@ -68,6 +69,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, str]] = []  # element, its number, and how it stands to the article
         self.count = 0
+        self.articles: set[int] = set()  # numbers of the elements that the page itself names as its article
         self.aside = 0
         self.links = 0
         self.lines: list[Line] = []
@@ -110,6 +112,8 @@ class PageLines(HTMLParser):
         if tag in BLOCKS or tag in CONTAINERS or kind or tag == "a":
             self.count += 1
             self.open.append((tag, self.count, kind))
+            if tag in ("article", "main"):
+                self.articles.add(self.count)
             self.aside += kind == "aside"
             self.links += tag == "a"
         if tag in BLOCKS or kind == "doubt":
@@ -174,15 +178,17 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = smoothed(np.array([(len(line.text) - min(line.linked, len(line.text))) / max(1, line.tags) for line in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
-    weight: dict[int, int] = defaultdict(int)
+    found: dict[int, int] = defaultdict(int)
     members: dict[int, int] = defaultdict(int)
     for line, chosen in zip(lines, content, strict=True):
         for number in line.around:
-            weight[number] += len(line.text) * bool(chosen)
+            found[number] += bool(chosen)
             members[number] += 1
-    most = 0.8 * sum(len(line.text) for line, chosen in zip(lines, content, strict=True) if chosen)
     # An element around a single line is a wrapper, not an article, unless nothing else is on the page.
-    article = max((n for n, held_text in weight.items() if held_text >= most and (members[n] > 1 or len(lines) == 1)), default=None)
+    whole = [n for n, times in found.items() if times == content.sum() and (members[n] > 1 or len(lines) == 1)]
+    article = max(whole, default=None)
+    # The elements around all of the text lie in each other, the innermost with the highest number.
+    article = max(page.articles.intersection(whole), default=article)
     return "\n\n".join(
         line.text
         for line, chosen in zip(lines, content, strict=True)

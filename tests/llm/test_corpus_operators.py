@@ -204,6 +204,15 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    """Made-up pages whose article has one long part and shorter ones beside it."""
+    long = [f"Paragraph {n} of the long part, with a good many plain words in it to read." for n in range(12)]
+    inner = "".join(f"<p>{text}</p>" for text in long)
+    for outer in ("article", "main", "div"):
+        page = f"<body><nav>Home</nav><{outer}><h1>Head</h1><div>{inner}</div><div><p>The last paragraph, which stands on its own.</p></div></{outer}></body>"
+        assert main_text(page).split("\n\n") == ["Head", *long, "The last paragraph, which stands on its own."]
+
+
 def test_language_of_held_out_documents(spark):
     """Two made-up languages with letters of their own habits."""
     pick = random.Random(5)
