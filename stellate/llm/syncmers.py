@@ -3,8 +3,11 @@
 A k-mer of words is a closed syncmer if its smallest inner s-mer is its first or its
 last one.  That depends on the k-mer alone: an edit elsewhere in the text cannot change
 whether it is chosen, so texts that share a passage share its syncmers, at the same
-distances from each other.  The fingerprint keeps the smallest hashes of a text's
-syncmers, from which the share of common syncmers of two texts can be estimated.
+distances from each other.  The fingerprint keeps all of them with these distances, and
+two texts are compared by the neighbouring syncmers that both have equally far apart.
+
+Scripts without spaces and very long words count letter by letter.  Short texts have
+syncmers of letters too, since an edit leaves few of their word k-mers whole.
 """
 
 from __future__ import annotations
@@ -14,11 +17,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Words of a k-mer and of its inner s-mers.
+#: Words (or letters) of a k-mer and of its inner s-mers.
 K, S = 5, 2
-#: Hashes in a fingerprint.
-KEPT = 64
-HEX_DIGITS = 8
+#: Texts of up to so many characters also have syncmers of letters.
+SHORT_TEXT = 1000
+#: A longer word counts as its letters.
+LONG_WORD = 24
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+HASH_BITS = 32
+#: A distance, at most K - S, and the hash.
+HEX_DIGITS = 9
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -26,11 +34,27 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def syncmers(text: Column) -> Column:
-    """The closed syncmers of a whole text: an array of (position, hash), in text order.
+def split_words(text: Column) -> Column:
+    """What white space separates; letters of scripts without spaces and of very long words stand alone."""
+
+    def cut(words: Column) -> Column:
+        pieces = F.transform(words, lambda w: F.when(F.length(w) > LONG_WORD, F.split(w, "")).otherwise(F.array(w)))
+        return F.when(F.exists(words, lambda w: F.length(w) > LONG_WORD), F.flatten(pieces)).otherwise(words)
+
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    return bound(F.filter(F.split(spaced, r"\s+"), lambda w: w != ""), cut)
+
 
-    Positions count words from 0; words are what white space separates.  A text of one to
-    four words is its own single syncmer; a null or blank text has none.
+def split_letters(text: Column) -> Column:
+    """The characters of a text, with one space for any white space between words."""
+    line = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+    return F.filter(F.split(line, ""), lambda c: c != "")
+
+
+def syncmers(words: Column) -> Column:
+    """The closed syncmers of a whole text's words or letters: an array of (position, hash), in text order.
+
+    Positions count from 0.  One to four words are their own single syncmer; without words there is none.
     """
 
     def of_words(words: Column) -> Column:
@@ -53,35 +77,58 @@ def syncmers(text: Column) -> Column:
     def anchor(position: Column, value: Column) -> Column:
         return F.struct(position.cast("int").alias("position"), value.alias("hash"))
 
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
     return bound(words, of_words)
 
 
 def sketch(text: Column) -> Column:
-    """The KEPT smallest distinct 32-bit hashes of a text's syncmers, ascending."""
-    hashes = F.transform(syncmers(text), lambda s: F.shiftrightunsigned(s["hash"], 32))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEPT)
+    """All syncmers of a text: of its words and, for a short text, of its letters (else null).
+
+    Each is a whole number: the distance from the syncmer before it (the first: from the
+    beginning), then 32 bits of hash.
+    """
+
+    def chained(found: Column) -> Column:
+        def link(one: Column, at: Column) -> Column:
+            distance = one["position"] - F.coalesce(F.get(found, at - 1)["position"], F.lit(0))
+            return F.shiftleft(distance.cast("long"), HASH_BITS).bitwiseOR(F.shiftrightunsigned(one["hash"], HASH_BITS))
+
+        return F.transform(found, link)
+
+    short = F.char_length(F.coalesce(text, F.lit(""))) <= SHORT_TEXT
+    return F.struct(
+        bound(syncmers(split_words(text)), chained).alias("words"),
+        F.when(short, bound(syncmers(split_letters(text)), chained)).alias("letters"),
+    )
 
 
 def fingerprint(sketched: Column) -> Column:
-    """A sketch as text: eight hexadecimal digits for each hash; empty for a text without words."""
-    digits = F.transform(sketched, lambda x: F.lpad(F.lower(F.hex(x)), HEX_DIGITS, "0"))
-    return F.array_join(digits, "")
+    """A sketch as text, of letters if it has them: nine hexadecimal digits for each syncmer, the first its distance."""
+    digits = F.transform(F.coalesce(sketched["letters"], sketched["words"]), lambda x: F.lpad(F.hex(x), HEX_DIGITS, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The estimated share of common syncmers of two sketched texts, from 0 to 1.
+    """The share of two sketched texts that they have in common, from 0 to 1.
 
-    Of the smallest hashes of both texts together, those in both sketches estimate the
-    overlap J of the two sets; 2J / (1 + J) is the share of either text that they have in
-    common if they are equally long.  Two texts without words are alike.
+    Counted are pairs of neighbouring syncmers at the same distance, repeats once.  Two
+    short texts are compared by letters, others by words.  Two texts without words are alike.
     """
 
-    def shared(together: Column) -> Column:
-        common = F.size(F.array_intersect(together, F.array_intersect(one, other)))
-        return F.when(F.size(together) == 0, 1.0).otherwise(2.0 * common / (F.size(together) + common))
+    def pairs(found: Column) -> Column:
+        def pair(x: Column, at: Column) -> Column:
+            return F.xxhash64(F.get(found, at - 1).bitwiseAND(F.lit((1 << HASH_BITS) - 1)), x)
+
+        # The first syncmer has none before it; a lone one counts itself.
+        return F.array_distinct(F.when(F.size(found) < 2, found).otherwise(F.slice(F.transform(found, pair), 2, F.size(found))))
+
+    def shared(both: Column) -> Column:
+        total = F.size(both["a"]) + F.size(both["b"])
+        return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(both["a"], both["b"])) / total)
+
+    def by(kind: str) -> Column:
+        return bound(F.struct(pairs(one[kind]).alias("a"), pairs(other[kind]).alias("b")), shared)
 
-    return bound(F.slice(F.sort_array(F.array_union(one, other)), 1, KEPT), shared)
+    return F.when(one["letters"].isNotNull() & other["letters"].isNotNull(), by("letters")).otherwise(by("words"))
 
 
 def with_follower(docs: DataFrame, key: str, derive: dict[str, Column], follow: dict[str, str]) -> DataFrame:

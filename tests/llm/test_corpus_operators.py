@@ -197,6 +197,27 @@ def test_fingerprints(docs):
     assert rows[4].sketch == rows[5].sketch and all(r.alike == 1 for r in rows.values())
 
 
+def test_likeness_sees_passages_and_short_edits(spark):
+    """Made-up texts: a shared passage at another place, one changed passage, and half-changed short or unspaced texts."""
+    passage, unspaced = sentence(20, 1000), "".join(chr(0x4E00 + random.Random(9).randrange(5000) + n) for n in range(3000))
+    cases = [
+        (sentence(21, 9000) + " " + passage, passage + " " + sentence(22, 9000), 0.05, 0.2),
+        (sentence(21, 9000) + " " + passage, sentence(21, 9000) + " " + sentence(23, 1000), 0.8, 0.95),
+        ("silver garden by the river", "silver garden on my island", 0.3, 0.8),
+        (unspaced, unspaced[:1500] + sentence(24, 200), 0.5, 1 - 1e-9),
+        (sentence(21, 40), sentence(21, 40), 1, 1),
+    ]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _, _) in enumerate(cases)], "id int, a string, b string")
+    one, other = (syncmers.sketch(F.col(c)).alias(c) for c in "ab")
+    found = rows.select("id", one, other).select(
+        "id", syncmers.likeness(F.col("a"), F.col("b")).alias("alike"),
+        (syncmers.fingerprint(F.col("a")) == syncmers.fingerprint(F.col("b"))).alias("same"),
+    )
+    for row in found.collect():
+        low, high = cases[row.id][2:]
+        assert low <= row.alike <= high and row.same == (low == 1), row
+
+
 def test_main_text():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class=ad>Buy this now, it is a good thing to have</div><article><h1>Head</h1>"
             "<p>A long enough &amp; plain\n paragraph of the article.<p>Short.</article><div id=comments>I liked this article a lot</div><footer>f</footer>")
