@@ -36,9 +36,13 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints nearly agree, keep the one with the smallest id."""
+    """Of documents whose SimHash fingerprints nearly agree, keep the one with the smallest id.
+
+    Documents without an id all stay: none of them can be told from its copies.
+    """
     groups = near_duplicate_groups(docs, words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

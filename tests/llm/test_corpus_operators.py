@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import one_of_each_group
 from stellate.llm import byte_bpe, syncmers
 from stellate.llm.html_text import main_text
 from stellate.llm.language import predicted, train
@@ -119,6 +120,12 @@ def test_simhash_groups(docs):
     assert fingerprint("A b\tc") == fingerprint("a B c")
 
 
+def test_near_duplicate_stage_keeps_documents_without_id(spark, docs):
+    unnamed = spark.createDataFrame([(None, sentence(1, 40), "en", 0), (None, sentence(30, 40), "en", 0)], SCHEMA)
+    kept = [r.doc_id for r in one_of_each_group(spark, docs.where("doc_id IN (4, 5, 7)").unionByName(unnamed), "").collect()]
+    assert sorted(kept, key=str) == [4, 7, None, None]
+
+
 def test_links_connect_all_prints_within_three_bits(spark):
     pick = random.Random(1)
     prints = {pick.getrandbits(64) for _ in range(40)}
