@@ -5,6 +5,9 @@ to a fixed number of rows).  A linear layer turns the average into one logit for
 language.  Both layers are trained by stochastic gradient descent in numpy on a
 bounded sample of labelled documents.  Because everything before the softmax is
 linear, each word's share of the logits is worked out once and then only added up.
+
+Softmax probabilities only tell learned languages from each other.  Whether a text is in
+its best language at all is judged by how usual its subwords are in that language.
 """
 
 from __future__ import annotations
@@ -25,10 +28,12 @@ DIMENSIONS = 16
 #: Labelled documents that training takes of each language at most.
 SAMPLE_PER_LANGUAGE = 400
 EPOCHS = 12
-#: Of the sample, one document in so many sets the temperature and the rejection threshold.
+#: Of the sample, one document in so many sets the temperature.
 CALIBRATION_SHARE = 5
-#: The threshold rejects at most this share of documents like those of the sample.
-REJECTED_SHARE = 0.001
+#: A text is rejected if it is stranger than this share of the sample, by this factor.
+USUAL_SHARE, MARGIN = 0.98, 6.0
+#: Chance matters less in longer texts; from about so many subwords on, texts differ by their topics instead.
+STEADY_SUBWORDS = 20
 CACHED_WORDS = 400_000
 
 
@@ -54,13 +59,15 @@ def subword_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Logits that each subword row adds, the calibrated temperature and the rejection threshold."""
+    """Logits and log-frequencies of each subword row, the calibrated temperature and the rejection limit."""
 
     languages: list[str]
     logits: np.ndarray  # BUCKETS x languages
     bias: np.ndarray
     temperature: float = 1.0
-    threshold: float = 0.0
+    usual: np.ndarray | None = None  # BUCKETS x languages: log-frequency of a row in a language
+    expected: np.ndarray | None = None  # its average over a text of that language
+    limit: float = np.inf
 
     def __post_init__(self) -> None:
         self.clear()
@@ -75,21 +82,23 @@ class LanguageModel:
     def clear(self) -> None:
         """Forget the words met so far."""
         self.words: dict[str, int] = {}
-        self.sums = np.zeros((1024, len(self.languages) + 1), np.float32)
+        self.sums = np.zeros((1024, 2 * len(self.languages) + 1), np.float32)
 
     def word_number(self, word: str) -> int:
-        """The row of ``sums`` with a new word's summed logits and its number of subwords."""
+        """The row of ``sums`` with a new word's summed logits and log-frequencies and its number of subwords."""
         number = len(self.words)
         if number == len(self.sums):
             self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
         rows = subwords(word)
-        self.sums[number, :-1] = self.logits[rows].sum(0)
+        size = len(self.languages)
+        self.sums[number, :size] = self.logits[rows].sum(0)
+        self.sums[number, size:-1] = self.usual[rows].sum(0)
         self.sums[number, -1] = len(rows)
         self.words[word] = number
         return number
 
-    def probabilities(self, text: str | None) -> np.ndarray | None:
-        """Calibrated probability of each language, or None for a text without letters."""
+    def judged(self, text: str | None) -> tuple[np.ndarray, bool] | None:
+        """Calibrated probability of each language and whether the best is rejected; None without letters."""
         if len(self.words) > CACHED_WORDS:
             self.clear()
         known = self.words
@@ -97,7 +106,10 @@ class LanguageModel:
         *total, subword_total = self.sums[numbers].sum(0, np.float64) if numbers else (0,)
         if not subword_total or not self.languages:
             return None
-        return softmax((np.array(total) / subword_total + self.bias) / self.temperature)
+        averages = np.array(total).reshape(2, -1) / subword_total
+        chances = softmax((averages[0] + self.bias) / self.temperature)
+        best = chances.argmax()
+        return chances, bool(strangeness(self.expected[best] - averages[1, best], subword_total) > self.limit)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -106,6 +118,30 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(-1, keepdims=True)
 
 
+def strangeness(missing: np.ndarray | float, subword_total: np.ndarray | float) -> np.ndarray | float:
+    """How far a text's average log-frequency lies below the expected one, for its length: short texts vary more."""
+    return missing / np.sqrt(1 / subword_total + 1 / STEADY_SUBWORDS)
+
+
+def learn_usual(model: LanguageModel, samples: list[tuple[str, np.ndarray, np.ndarray]], targets: list[int]) -> None:
+    """Set a model's log-frequencies and its rejection limit; each sample is judged by the others of its language."""
+    sums, members = np.zeros((BUCKETS, len(model.languages))), np.bincount(targets, minlength=len(model.languages))
+    for (_, rows, shares), target in zip(samples, targets, strict=True):
+        sums[rows, target] += shares
+    # One more text, in which every row is equally frequent, stands for what was not met.
+    model.usual = np.log((sums + 1 / BUCKETS) / (members + 1)).astype(np.float32)
+    averages = np.array([
+        shares @ np.log((np.maximum(0, sums[rows, target] - shares) + 1 / BUCKETS) / members[target])
+        for (_, rows, shares), target in zip(samples, targets, strict=True)
+    ])
+    targets = np.array(targets)
+    model.expected = np.array([np.median(averages[targets == k]) for k in range(len(model.languages))])
+    # The rarest subword of a text mostly stands there once, so its share tells their number.
+    totals = np.array([1 / shares.min() for _, _, shares in samples])
+    if len(samples):
+        model.limit = MARGIN * max(1.0, float(np.quantile(strangeness(model.expected[targets] - averages, totals), USUAL_SHARE)))
+
+
 def fit(samples: Iterable[tuple[str, np.ndarray, np.ndarray]], epochs: int = EPOCHS, seed: int = 7) -> LanguageModel:
     """Train on (language, subword rows, shares); every CALIBRATION_SHAREth sample only calibrates."""
     samples = [s for s in samples if len(s[1])]
@@ -130,6 +166,7 @@ def fit(samples: Iterable[tuple[str, np.ndarray, np.ndarray]], epochs: int = EPO
             weights -= rate * np.outer(average, error)
             bias -= rate * 0.1 * error
     model = LanguageModel(languages, (embeddings @ weights).astype(np.float32), bias)
+    learn_usual(model, samples, targets)
     if held:
         logits = np.array([samples[i][2] @ model.logits[samples[i][1]] + bias for i in sorted(held)])
         truth = np.array([targets[i] for i in sorted(held)])
@@ -138,9 +175,6 @@ def fit(samples: Iterable[tuple[str, np.ndarray, np.ndarray]], epochs: int = EPO
             return -np.log(softmax(logits / temperature)[np.arange(len(truth)), truth] + 1e-12).mean()
 
         model.temperature = float(min(np.geomspace(1, 20, 40), key=loss))
-        best = softmax(logits / model.temperature).max(1)
-        # Half of the score that the least certain documents still reach, never above one in two.
-        model.threshold = float(min(0.5, np.quantile(best, REJECTED_SHARE) / 2))
     return model
 
 
@@ -177,19 +211,19 @@ def predicted(model: LanguageModel, text: Column) -> Column:
     """A struct of language, score (0 to 1) and rejected for each whole text.
 
     A text that is null or has no letter is undetermined with score 0.  ``rejected`` is
-    true for those and for texts whose score is below the model's calibrated threshold.
+    true for those and for texts whose subwords are too unusual in the best language.
     """
 
     def predict(texts: pa.Array) -> pa.Array:
         rows = []
         for one in texts:
-            chances = model.probabilities(one.as_py())
-            if chances is None:
+            judged = model.judged(one.as_py())
+            if judged is None:
                 rows.append({"language": UNDETERMINED, "score": 0.0, "rejected": True})
             else:
+                chances, rejected = judged
                 best = int(chances.argmax())
-                score = float(chances[best])
-                rows.append({"language": model.languages[best], "score": score, "rejected": score < model.threshold})
+                rows.append({"language": model.languages[best], "score": float(chances[best]), "rejected": rejected})
         return pa.array(rows, pa.struct([("language", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]))
 
     return F.arrow_udf(predict, "struct<language:string,score:double,rejected:boolean>")(text)

@@ -252,3 +252,16 @@ def test_language_of_held_out_documents(spark):
     found = docs.withColumn("found", predicted(model, F.col("text"))).select("doc_id", "lang", "found.*").collect()
     assert all(r.language == (r.lang if r.doc_id < 900 else "und") for r in found)
     assert train(docs.limit(0)).languages == []
+
+
+def test_unknown_languages_are_rejected(spark):
+    """Made-up languages, of which one or two are learned, from few or many texts."""
+    pick = random.Random(6)
+    syllables = {"aa": ["ko", "mi", "ra", "tu"], "bb": ["sch", "ent", "urg", "pfl"], "cc": ["vez", "joq", "wyx", "hab"]}
+    rows = [(i, " ".join("".join(pick.choices(parts, k=3)) for _ in range(30)), lang, 0)
+            for i, (lang, parts) in enumerate([*syllables.items()] * 60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for known, texts in ((["aa", "bb"], 150), (["aa"], 150), (["aa", "bb"], 30)):
+        model = train(docs.where(F.col("lang").isin(known) & (F.col("doc_id") < texts)))
+        found = docs.where("doc_id >= 150").select("lang", predicted(model, F.col("text")).alias("found")).collect()
+        assert all(r.found.rejected == (r.lang not in known) for r in found)
