@@ -1,7 +1,7 @@
 """Queries over an archive folder that apply the corpus operators to whole tables.
 
-Each takes (spark, root), where root holds the Parquet tables documents, pages and
-embeddings, and returns a DataFrame.  Tokenizer files are read from the folder in
+Each takes (spark, root), where root holds the Parquet tables documents, labels,
+benchmark, pages and embeddings, and returns a DataFrame.  Tokenizer files are read from the folder in
 TOKENIZER_DIR.
 """
 
@@ -12,10 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import byte_bpe, syncmers
+from stellate.llm import byte_bpe, syncmers, word_bpe
+from stellate.llm.filter_audit import failures, interactions
 from stellate.llm.html_text import extracted
 from stellate.llm.language import predicted, train
+from stellate.llm.lexical_search import ranked_documents
 from stellate.llm.line_dedup import repeated_lines
+from stellate.llm.mixture_packing import pack_mixture
 from stellate.llm.nearest import search
 from stellate.llm.packing import pack_documents
 from stellate.llm.shared import table
@@ -114,3 +117,18 @@ def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the documents that repeats or nearly repeats an earlier one, and that line."""
     return repeated_lines(table(spark, root, "documents"))
+
+
+def mixed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of 2,048 tokens that keep the corpus's mixture of sources."""
+    return pack_mixture(table(spark, root, "documents"), SEQUENCE_TOKENS, word_bpe.default_path())
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to look for leaked test data."""
+    return ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of every order."""
+    return interactions(failures(table(spark, root, "documents"), table(spark, root, "labels")))
