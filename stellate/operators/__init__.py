@@ -8,7 +8,6 @@ from stellate.operators.quality import (
     CheckResult,
     QualityGateError,
     enforce,
-    load_successful,
     quality_gate,
     unique_key,
 )
@@ -22,7 +21,6 @@ __all__ = [
     "full_refresh",
     "insert_if_absent",
     "keep_first",
-    "load_successful",
     "number_rows",
     "quality_gate",
     "surplus_duplicates",

@@ -1,14 +1,15 @@
 """Data-quality checks on built tables, and a gate that reports then raises.
 
 Parquet tables enforce no key or NOT NULL constraints, so these checks run on
-the rows.  Each check is one aggregate per table; only the one-row results
-reach the driver.
+the rows.  All checks of a table share one aggregate; only the results reach the
+driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,31 +51,36 @@ def null_count(col: Column) -> Column:
 
 def unique_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """``observed`` surplus rows for ``key``; passes at 0 (an empty table passes)."""
-    return surplus_rows(df, key).select(
-        F.col("surplus").alias("observed"), (F.col("surplus") == 0).alias("passed")
-    )
+    return run_checks("", df, [("unique_key", key)]).select("observed", "passed")
 
 
-def load_successful(df: DataFrame) -> DataFrame:
-    """``observed`` row count; passes when the table has a row."""
-    return df.agg(F.count(F.lit(1)).cast("long").alias("observed")).select(
-        "observed", (F.col("observed") > 0).alias("passed")
-    )
+def run_checks(table_name: str, df: DataFrame, checks: Sequence[tuple[str, Sequence[str] | None]]) -> DataFrame:
+    """A result row for each (check, key) of a table, from one aggregate over it for each key.
 
-
-def run_check(table_name: str, df: DataFrame, check_name: str, key: Sequence[str] | None = None) -> DataFrame:
-    """One result row for ``check_name`` on ``df``; unknown names are rejected."""
-    if check_name == "unique_key":
-        if not key:
+    ``unique_key`` observes surplus rows and passes at 0; ``load_successful`` observes the
+    row count and passes above 0.
+    """
+    for name, key in checks:
+        if name == "unique_key" and not key:
             raise ValueError(f"unique_key on {table_name} needs a key column")
-        result = unique_key(df, key)
-    elif check_name == "load_successful":
-        result = load_successful(df)
-    else:
-        raise ValueError(f"unknown check {check_name!r}; expected one of {CHECK_NAMES}")
-    return result.select(
-        F.lit(table_name).alias("table_name"), F.lit(check_name).alias("check_name"), "observed", "passed"
-    )
+    results = []
+    keys = list(dict.fromkeys(tuple(key) for name, key in checks if name == "unique_key")) or [()]
+    for number, key in enumerate(keys):
+        rows = F.count(F.lit(1)).alias("rows")
+        sizes = df.groupBy(*key).agg(rows) if key else df.agg(rows)
+        total = F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
+        stats = sizes.agg(total.alias("total"), (total - F.count_if(F.col("rows") > 0)).alias("surplus"))
+        found = []
+        for name, wanted in checks:
+            if name == "unique_key" and tuple(wanted) == key:
+                found.append((name, F.col("surplus"), F.col("surplus") == 0))
+            elif name == "load_successful" and number == 0:
+                found.append((name, F.col("total"), F.col("total") > 0))
+        structs = [F.struct(F.lit(name).alias("check_name"), observed.alias("observed"), passed.alias("passed"))
+                   for name, observed, passed in found]
+        results.append(stats.select(F.explode(F.array(*structs)).alias("r")).select(
+            F.lit(table_name).alias("table_name"), "r.check_name", "r.observed", "r.passed"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def quality_gate(
@@ -88,10 +94,9 @@ def quality_gate(
     for table_name, _, check_name, _ in checks:
         if check_name not in CHECK_NAMES:
             raise ValueError(f"unknown check {check_name!r} for {table_name}; expected one of {CHECK_NAMES}")
-    parts = [run_check(t, df, c, k) for t, df, c, k in checks]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+    tables = {t: df for t, df, _, _ in checks}
+    union = reduce(DataFrame.unionByName, [
+        run_checks(table, df, [(c, k) for t, _, c, k in checks if t == table]) for table, df in tables.items()])
     rows = [CheckResult(r.table_name, r.check_name, int(r.observed), bool(r.passed)) for r in union.collect()]
     return spark.createDataFrame([(r.table_name, r.check_name, r.observed, r.passed) for r in rows], RESULT_SCHEMA)
 

@@ -72,8 +72,8 @@ def known_candidacies(candidacies: DataFrame) -> DataFrame:
     return candidacies.where(F.col("nr_cpf_candidato") != F.lit(PLACEHOLDER_CPF))
 
 
-def build_dim_candidate(candidacies: DataFrame) -> DataFrame:
-    """One row per personal id from its latest extract (NULL extract time counts as latest)."""
+def latest_candidates(candidacies: DataFrame) -> DataFrame:
+    """Per personal id the row of its latest extract (NULL extract time counts as latest), with that time."""
     rows = known_candidacies(candidacies).select(
         parse_day_first_datetime(F.col("dt_geracao"), F.col("hh_geracao"), "extract time").alias("extracted_at"),
         F.col("nr_cpf_candidato").alias("cpf_number"),
@@ -86,11 +86,25 @@ def build_dim_candidate(candidacies: DataFrame) -> DataFrame:
         recode(F.col("ds_genero"), GENDER).alias("gender"),
         recode(F.col("ds_grau_instrucao"), EDUCATIONAL_LEVEL).alias("educational_level"),
     )
+    return latest_of_candidates(rows)
+
+
+def latest_of_candidates(rows: DataFrame) -> DataFrame:
+    """One row per personal id; the latest of several sets of latest rows is the latest of all."""
     order = [F.col("extracted_at").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in CANDIDATE_COLUMNS[1:]]
-    latest = keep_first(rows, ["cpf_number"], order)
+    return keep_first(rows, ["cpf_number"], order)
+
+
+def candidate_dimension(latest: DataFrame) -> DataFrame:
+    """The candidate dimension from latest rows; a candidate without a name fails the job."""
     return latest.withColumn("name", require(F.col("name"), "candidate name")).select(*CANDIDATE_COLUMNS)
 
 
+def build_dim_candidate(candidacies: DataFrame) -> DataFrame:
+    """One row per personal id from its latest extract."""
+    return candidate_dimension(latest_candidates(candidacies))
+
+
 def build_dim_election(votes: DataFrame) -> DataFrame:
     """Distinct (coverage, office, round) with an id hashed before recoding."""
     distinct = votes.select(
@@ -126,28 +140,41 @@ def build_dim_location(votes: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_party(candidacies: DataFrame, chronological: bool = False) -> DataFrame:
-    """Per party number, name and abbreviation of its latest row; ``13`` and ``013`` are one party.
+def party_rows(candidacies: DataFrame) -> DataFrame:
+    """Party number, election day, name and abbreviation of each candidacy; ``13`` and ``013`` are one party."""
+    number = require(strict_cast(F.col("nr_partido"), "int", "nr_partido"), "nr_partido")
+    return candidacies.select(number.alias("id"), "dt_eleicao", F.col("nm_partido").alias("party_name"),
+                              F.col("sg_partido").alias("abbreviation"))
+
+
+def latest_of_parties(rows: DataFrame, chronological: bool = False) -> DataFrame:
+    """One of the `party_rows` per party; the latest of several sets of latest rows is the latest of all.
 
     By default "latest" is the greatest election-day text (NULL greatest), as
     day-first text sorts; ``chronological=True`` compares parsed dates instead
-    (NULL dates lose).  A missing number, name or abbreviation fails the job.
+    (NULL dates lose).
     """
-    number = require(strict_cast(F.col("nr_partido"), "int", "nr_partido"), "nr_partido")
-    rows = candidacies.select(number.alias("id"), "dt_eleicao", F.col("nm_partido").alias("party_name"),
-                              F.col("sg_partido").alias("abbreviation"))
     if chronological:
         recency = parse_day_first_date(F.col("dt_eleicao"), "dt_eleicao").desc_nulls_last()
     else:
         recency = F.col("dt_eleicao").desc_nulls_first()
-    order = [recency, F.col("party_name").asc_nulls_last(), F.col("abbreviation").asc_nulls_last()]
-    return keep_first(rows, ["id"], order).select(
+    return keep_first(rows, ["id"], [recency, F.col("party_name").asc_nulls_last(), F.col("abbreviation").asc_nulls_last()])
+
+
+def party_dimension(latest: DataFrame) -> DataFrame:
+    """The party dimension from latest rows; a missing name or abbreviation fails the job."""
+    return latest.select(
         "id",
         require(F.col("party_name"), "nm_partido").alias("party_name"),
         require(F.col("abbreviation"), "sg_partido").alias("abbreviation"),
     )
 
 
+def build_dim_party(candidacies: DataFrame, chronological: bool = False) -> DataFrame:
+    """Per party number, name and abbreviation of its latest row."""
+    return party_dimension(latest_of_parties(party_rows(candidacies), chronological))
+
+
 def distinct_candidacies(candidacies: DataFrame) -> DataFrame:
     """Candidacies reduced to the seven columns the vote fact joins on, distinct."""
     return candidacies.select(*CANDIDACY_KEY_COLUMNS).distinct()

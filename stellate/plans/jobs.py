@@ -6,27 +6,37 @@ returns (table_name, row_count) read back from the store.
 
 * Incremental music: songs and artists are inserted if absent, then plays
   feed time (insert if absent), users (upsert) and songplays (append, ids
-  continuing after the stored maximum).  Inputs are parsed and validated into
-  a work folder first, so malformed input fails before any table changes.
+  continuing after the last one given).  `relink_songplays` later links plays
+  whose song came to the catalogue after them.
 * Set-based music: two staging tables, then five full refreshes from staging.
+* Log months: staging events month by month, each run replacing its month only.
 * Election and city: staging tables, full refreshes, then a quality gate that
-  records every result and raises if any check failed.
+  records every result and raises if any check failed.  Election extracts can
+  also be loaded release by release.
+
+The tables of a job change together when all are stored, so a failed job leaves the
+previous ones.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellate.functions.checks import require, strict_cast
+from stellate.functions.time import epoch_millis_to_timestamp
 from stellate.operators import loads
+from stellate.operators.conform import conform_to_schema
 from stellate.operators.quality import enforce, quality_gate
 from stellate.plans import city, election, music, music_bulk
+from stellate.plans.audits import REQUIRED_EVENT_COLUMNS
 from stellate.sources.archive import read_raw
 from stellate.sources.election import stage_candidacies, stage_city_census, stage_vote_tallies
-from stellate.sources.music import first_song_records, parse_events, stage_listen_events, stage_songs
+from stellate.sources.music import EVENT_FIELDS, PLAY_PAGE, first_song_records, parse_events, stage_listen_events, stage_songs
+from stellate.sources.staging import stage_table
 from stellate.sources.tables import TableStore, scratch_root
 
 INCREMENTAL_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -46,23 +56,21 @@ def table_counts(store: TableStore, names: list[str]) -> DataFrame:
 
 # -- incremental music -------------------------------------------------------------------
 
-def _validated_inputs(spark: SparkSession, song_files: DataFrame, listen_logs: DataFrame, work: str):
-    """Parse and check both sources into ``work``; nothing is stored if this fails."""
-    song_batch = music.catalogue_rows(first_song_records(song_files))
-    song_batch.write.mode("errorifexists").parquet(f"{work}/song_records")
-    play_batch = music.play_rows(parse_events(listen_logs)).withColumn(
-        "user_id", require(strict_cast(F.col("user_id_text"), "int", "userId"), "userId of a play")
-    )
-    play_batch.write.mode("errorifexists").parquet(f"{work}/plays")
-    return spark.read.parquet(f"{work}/song_records"), spark.read.parquet(f"{work}/plays")
+def checked_plays(listen_logs: DataFrame) -> DataFrame:
+    """Plays of raw log lines, with everything checked that their tables require."""
+    return music.play_rows(parse_events(listen_logs)).withColumns({
+        "user_id": require(strict_cast(F.col("user_id_text"), "int", "userId"), "userId of a play"),
+        "ts": require(F.col("ts"), "ts of a play"),
+    })
 
 
 def load_catalogue_rows(store: TableStore, catalogue: DataFrame) -> None:
     """Insert songs and artists of checked catalogue rows if absent, first file (path order) winning."""
     by_path = [F.col("path").asc()]
-    loads.insert_if_absent(store, "songs", catalogue, ["song_id"], by_path, music.SONG_COLUMNS)
-    artists_in = catalogue.select("path", "artist_id", "name", "location", "latitude", "longitude")
-    loads.insert_if_absent(store, "artists", artists_in, ["artist_id"], by_path, music.ARTIST_COLUMNS)
+    with store.together():
+        loads.insert_if_absent(store, "songs", catalogue, ["song_id"], by_path, music.SONG_COLUMNS)
+        artists_in = catalogue.select("path", "artist_id", "name", "location", "latitude", "longitude")
+        loads.insert_if_absent(store, "artists", artists_in, ["artist_id"], by_path, music.ARTIST_COLUMNS)
 
 
 def load_catalogue(store: TableStore, song_files: DataFrame) -> None:
@@ -70,6 +78,50 @@ def load_catalogue(store: TableStore, song_files: DataFrame) -> None:
     load_catalogue_rows(store, music.catalogue_rows(first_song_records(song_files)))
 
 
+#: What a play without a song was called, by songplay_id: later songs are matched to it.
+TITLES = "unlinked_titles"
+LAST_ID = "last songplay_id"
+
+
+def store_songplays(store: TableStore, looked_up: DataFrame, gone: list[str]) -> None:
+    """Store looked-up plays in two parts, those with a song and those without, in place of some parts."""
+    linked = F.when(F.col("song_id").isNull(), "unlinked").otherwise("linked")
+    store.replace_parts("songplays", gone, looked_up.select(*music.SONGPLAY_COLUMNS, linked.alias("link")), split_by="link")
+
+
+def load_plays(store: TableStore, plays_in: DataFrame, update_level: bool = False, matches: DataFrame | None = None) -> None:
+    """Add checked plays to time, users and songplays; all of it or, after a failure, nothing.
+
+    ``plays_in`` is read several times and should be stored or cached.  ``matches`` may
+    pass the song lookup computed once for several calls.
+    """
+    with store.together():
+        count, first, last = plays_in.agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).first()
+        if not count and store.exists("songplays"):
+            return
+        near = F.col("start_time").between(*(epoch_millis_to_timestamp(F.lit(ms).cast("long")) for ms in (first, last)))
+        loads.insert_if_absent(store, "time", music.build_time(plays_in), ["start_time"], [F.col("start_time")],
+                               music.TIME_COLUMNS, among=near)
+        users_in = plays_in.where(F.col("user_id_text") != F.lit(""))
+        if update_level:
+            loads.upsert(store, "users", users_in, ["user_id"], music.arrival(), music.USER_COLUMNS, ["level"],
+                         music.latest_arrival())
+        else:
+            loads.insert_if_absent(store, "users", users_in, ["user_id"], music.arrival(), music.USER_COLUMNS)
+
+        if matches is None:
+            matches = music.first_match_per_triple(store.read("songs"), store.read("artists"))
+        start = store.note(LAST_ID) + 1
+        looked_up = music.lookup_songs(music.numbered_plays(plays_in, start), None, None, matches).persist()
+        try:
+            store_songplays(store, music.fact_rows(looked_up), [])
+            titles = looked_up.where(F.col("song_id").isNull())
+            store.append(TITLES, titles.select("songplay_id", "song", "artist", "length"))
+        finally:
+            looked_up.unpersist()
+        store.set_note(LAST_ID, start - 1 + count)
+
+
 def run_music_incremental(
     spark: SparkSession,
     song_files: DataFrame,
@@ -79,27 +131,48 @@ def run_music_incremental(
 ) -> DataFrame:
     """Load songs, artists, then plays into five keyed tables; return their row counts.
 
-    ``update_level=True`` makes the users load a true upsert of ``level``
-    (the latest play wins); by default a stored user keeps its first level.
+    The tables change together when everything is stored; a failure in any step leaves
+    them as they were.  ``update_level=True`` makes the users load a true upsert of
+    ``level`` (the latest play wins); by default a stored user keeps its first level.
     """
-    work = f"{store.root}/_work/{uuid.uuid4().hex}"
-    songs_in, plays_in = _validated_inputs(spark, song_files, listen_logs, work)
-    load_catalogue_rows(store, songs_in)
-
-    time_in = music.build_time(plays_in)
-    loads.insert_if_absent(store, "time", time_in, ["start_time"], [F.col("start_time")], music.TIME_COLUMNS)
-    users_in = plays_in.where(F.col("user_id_text") != F.lit(""))
-    loads.upsert(store, "users", users_in, ["user_id"], music.arrival(), music.USER_COLUMNS,
-                 ["level"] if update_level else [], music.latest_arrival())
-
-    songs, artists = store.read("songs"), store.read("artists")
-    start = 1
-    if store.exists("songplays"):
-        start = (store.read("songplays").agg(F.max("songplay_id")).first()[0] or 0) + 1
-    loads.append(store, "songplays", music.build_songplays(plays_in, songs, artists, start))
+    with store.working_folder() as work, store.together():
+        music.catalogue_rows(first_song_records(song_files)).write.parquet(f"{work}/song_records")
+        checked_plays(listen_logs).write.parquet(f"{work}/plays")
+        load_catalogue_rows(store, spark.read.parquet(f"{work}/song_records"))
+        load_plays(store, spark.read.parquet(f"{work}/plays"), update_level)
     return table_counts(store, INCREMENTAL_TABLES)
 
 
+def relink_songplays(spark: SparkSession, song_files: DataFrame, store: TableStore) -> DataFrame:
+    """Add catalogue files that came late and link stored plays that found no song before.
+
+    Only plays without a song are read and stored again; linked plays keep their ids,
+    and the logs are not needed.  Returns for each song_id of the stored plays:
+    artist_id, linked_before (plays that named it already) and relinked (plays that do now).
+    """
+    with store.together():
+        load_catalogue(store, song_files)
+        matches = music.first_match_per_triple(store.read("songs"), store.read("artists"))
+        unlinked = [part for part in store.parts("songplays") if not part.endswith("/linked")]
+        linked = [part for part in store.parts("songplays") if part.endswith("/linked")]
+        before = store.read("songplays", linked)
+        titles = store.read(TITLES)
+        found = music.lookup_songs(titles, None, None, matches).where(F.col("song_id").isNotNull())
+        found = found.select("songplay_id", "song_id", "artist_id")
+        if not found.isEmpty():
+            plays = store.read("songplays", unlinked).drop("song_id", "artist_id")
+            store_songplays(store, plays.join(found, "songplay_id", "left"), unlinked)
+            store.replace(TITLES, titles.join(found, "songplay_id", "left_anti"))
+        now = [part for part in store.parts("songplays") if part.endswith("/linked") and part not in linked]
+        after = store.read("songplays", now)
+    both = before.withColumn("late", F.lit(0)).unionByName(after.withColumn("late", F.lit(1)))
+    return both.groupBy("song_id").agg(
+        F.min("artist_id").alias("artist_id"),
+        F.count_if(F.col("late") == 0).cast("long").alias("linked_before"),
+        F.count_if(F.col("late") == 1).cast("long").alias("relinked"),
+    )
+
+
 def incremental_key_counts(store: TableStore) -> DataFrame:
     """(table_name, row_count, distinct_keys) of the five incremental tables."""
     parts = []
@@ -121,21 +194,60 @@ BULK_TABLES = ["staging_songs", "staging_events", "songplays", "users", "songs",
 
 def run_music_bulk(spark: SparkSession, song_files: DataFrame, listen_logs: DataFrame, store: TableStore) -> DataFrame:
     """Stage both sources, then refresh five tables from staging; return row counts."""
-    loads.full_refresh(store, "staging_songs", stage_songs(song_files))
-    loads.full_refresh(store, "staging_events", stage_listen_events(listen_logs))
-    songs_stage, events_stage = store.read("staging_songs"), store.read("staging_events")
-    loads.full_refresh(store, "songplays", music_bulk.build_bulk_songplays(events_stage, songs_stage))
-    loads.full_refresh(store, "users", music_bulk.build_bulk_users(events_stage))
-    loads.full_refresh(store, "songs", music_bulk.build_bulk_songs(songs_stage))
-    loads.full_refresh(store, "artists", music_bulk.build_bulk_artists(songs_stage))
-    loads.full_refresh(store, "time", music_bulk.build_bulk_time(events_stage))
+    with store.together():
+        loads.full_refresh(store, "staging_songs", stage_songs(song_files))
+        loads.full_refresh(store, "staging_events", stage_listen_events(listen_logs))
+        songs_stage, events_stage = store.read("staging_songs"), store.read("staging_events")
+        loads.full_refresh(store, "songplays", music_bulk.build_bulk_songplays(events_stage, songs_stage))
+        loads.full_refresh(store, "users", music_bulk.build_bulk_users(events_stage))
+        loads.full_refresh(store, "songs", music_bulk.build_bulk_songs(songs_stage))
+        loads.full_refresh(store, "artists", music_bulk.build_bulk_artists(songs_stage))
+        loads.full_refresh(store, "time", music_bulk.build_bulk_time(events_stage))
     return table_counts(store, BULK_TABLES)
 
 
+# -- log months ----------------------------------------------------------------------------
+
+#: Staged event columns and their types; the required ones may not be NULL.
+EVENT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("line_no", T.IntegerType())] + [
+    T.StructField(name, {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType()}[kind])
+    for _, name, kind, _ in EVENT_FIELDS
+])
+MONTH_PATH = "log_data/{year}/{month}/"
+
+
+def stage_log_month(spark: SparkSession, listen_logs: DataFrame, store: TableStore, year: str, month: str,
+                    template: str = MONTH_PATH) -> None:
+    """Stage the log lines below one month's folder and replace that month in ``staging_events``.
+
+    A line belongs to the month of its file.  Other months stay untouched, and a value
+    that breaks the table's types or required columns leaves the whole table as it was.
+    """
+    stage_table(
+        spark, store, "staging_events", template,
+        reader=lambda _, folder: listen_logs.where(F.col("path").startswith(folder)),
+        stager=lambda lines: conform_to_schema(stage_listen_events(lines), EVENT_SCHEMA, REQUIRED_EVENT_COLUMNS),
+        part="{year}-{month}", year=year, month=month,
+    )
+
+
+def log_month_report(store: TableStore) -> DataFrame:
+    """Per staged month: files, events, plays and distinct known users."""
+    months = [
+        store.read("staging_events", [part]).agg(
+            F.count_distinct("path").alias("files"), F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("page") == PLAY_PAGE).alias("plays"), F.count_distinct("user_id").alias("users"),
+        ).select(F.lit(part).alias("month"), "files", "events", "plays", "users")
+        for part in sorted(store.parts("staging_events"))
+    ]
+    return reduce(DataFrame.unionByName, months).where("events > 0")
+
+
 # -- election and city -----------------------------------------------------------------
 
 ELECTION_DIMENSIONS = [("date", "date"), ("candidate", "cpf_number"), ("election", "id"), ("location", "id"),
                        ("party", "id")]
+ELECTION_TABLES = ["date", "candidate", "election", "location", "party", "votes"]
 
 
 def election_checks(tables: dict[str, DataFrame]):
@@ -158,26 +270,61 @@ def run_election(spark: SparkSession, candidacies_raw: DataFrame, votes_raw: Dat
     Every check result is stored in ``quality_results`` before the job raises
     on a failed check.
     """
-    loads.full_refresh(store, "staging_candidates", stage_candidacies(candidacies_raw))
-    loads.full_refresh(store, "staging_votes", stage_vote_tallies(votes_raw))
-    cands, votes = store.read("staging_candidates"), store.read("staging_votes")
-    loads.full_refresh(store, "date", election.build_dim_date(votes))
-    loads.full_refresh(store, "candidate", election.build_dim_candidate(cands))
-    loads.full_refresh(store, "election", election.build_dim_election(votes))
-    loads.full_refresh(store, "location", election.build_dim_location(votes))
-    loads.full_refresh(store, "party", election.build_dim_party(cands))
-    loads.full_refresh(store, "votes", election.build_fact_votes(votes, cands), partition_by=["date"])
-    names = ["date", "candidate", "election", "location", "party", "votes"]
-    results = quality_gate(spark, election_checks({n: store.read(n) for n in names}))
+    with store.together():
+        loads.full_refresh(store, "staging_candidates", stage_candidacies(candidacies_raw))
+        loads.full_refresh(store, "staging_votes", stage_vote_tallies(votes_raw))
+        cands, votes = store.read("staging_candidates"), store.read("staging_votes")
+        loads.full_refresh(store, "date", election.build_dim_date(votes))
+        loads.full_refresh(store, "candidate", election.build_dim_candidate(cands))
+        loads.full_refresh(store, "election", election.build_dim_election(votes))
+        loads.full_refresh(store, "location", election.build_dim_location(votes))
+        loads.full_refresh(store, "party", election.build_dim_party(cands))
+        loads.full_refresh(store, "votes", election.build_fact_votes(votes, cands), partition_by=["date"])
+    results = quality_gate(spark, election_checks({n: store.read(n) for n in ELECTION_TABLES}))
     loads.full_refresh(store, "quality_results", results)
     enforce(store.read("quality_results"), "election quality gate")
-    return table_counts(store, ["staging_candidates", "staging_votes", *names])
+    return table_counts(store, ["staging_candidates", "staging_votes", *ELECTION_TABLES])
+
+
+def run_election_release(
+    spark: SparkSession, candidacies_raw: DataFrame, votes_raw: DataFrame, store: TableStore, release: str
+) -> DataFrame:
+    """Load one release (all rows of one election code) into the stored tables; return row counts.
+
+    The release's votes replace those of its earlier delivery.  Of each dimension the
+    release keeps its own rows, for candidates and parties the latest of each, and the
+    dimension is made of the rows of all releases; so releases may come in any order and
+    come again.  A value or check that fails leaves every table as it was.
+    """
+    with store.working_folder() as work, store.together():
+        stage_candidacies(candidacies_raw).write.parquet(f"{work}/candidates")
+        stage_vote_tallies(votes_raw).write.parquet(f"{work}/votes")
+        cands, votes = spark.read.parquet(f"{work}/candidates"), spark.read.parquet(f"{work}/votes")
+        store.replace_parts("votes", [release], election.build_fact_votes(votes, cands), release, partition_by=["date"])
+        own = {
+            "date": election.build_dim_date(votes),
+            "candidate": election.latest_candidates(cands),
+            "election": election.build_dim_election(votes),
+            "location": election.build_dim_location(votes),
+            "party": election.latest_of_parties(election.party_rows(cands)),
+        }
+        for name, rows in own.items():
+            store.replace_parts(f"release_{name}", [release], rows, release)
+        for name in ("date", "election", "location"):
+            store.replace(name, store.read(f"release_{name}").distinct())
+        candidates = election.latest_of_candidates(store.read("release_candidate"))
+        store.replace("candidate", election.candidate_dimension(candidates))
+        store.replace("party", election.party_dimension(election.latest_of_parties(store.read("release_party"))))
+        results = quality_gate(spark, election_checks({n: store.read(n) for n in ELECTION_TABLES}))
+        store.replace("quality_results", enforce(results, f"quality gate of release {release}"))
+    return table_counts(store, ELECTION_TABLES)
 
 
 def run_city(spark: SparkSession, census_lines: DataFrame, store: TableStore) -> DataFrame:
     """Stage census lines, rebuild the city dimension, check it; return row counts."""
-    loads.full_refresh(store, "staging_population", stage_city_census(census_lines))
-    loads.full_refresh(store, "city", city.build_dim_city(store.read("staging_population")))
+    with store.together():
+        loads.full_refresh(store, "staging_population", stage_city_census(census_lines))
+        loads.full_refresh(store, "city", city.build_dim_city(store.read("staging_population")))
     results = quality_gate(spark, city_checks(store.read("city")))
     loads.full_refresh(store, "city_quality_results", results)
     enforce(store.read("city_quality_results"), "city quality gate")

@@ -196,10 +196,11 @@ def lookup_songs(play_events: DataFrame, songs: DataFrame | None, artists: DataF
     return play_events.join(matches, cond, "left").drop("title", "artist_name", "duration")
 
 
-def songplay_rows(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None,
-                  matches: DataFrame | None = None) -> DataFrame:
-    """One row per play, ids looked up by first match; not numbered, which is all that reports need."""
-    return lookup_songs(play_events, songs, artists, matches).select(
+def fact_rows(looked_up: DataFrame) -> DataFrame:
+    """Songplay columns of looked-up plays; numbered only if the plays are, since reports need no number."""
+    number = ["songplay_id"] if "songplay_id" in looked_up.columns else []
+    return looked_up.select(
+        *number,
         "path",
         "line_no",
         require(epoch_millis_to_timestamp(F.col("ts")), "start_time").alias("start_time"),
@@ -213,11 +214,21 @@ def songplay_rows(play_events: DataFrame, songs: DataFrame | None, artists: Data
     )
 
 
+def songplay_rows(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None,
+                  matches: DataFrame | None = None) -> DataFrame:
+    """One row per play, ids looked up by first match."""
+    return fact_rows(lookup_songs(play_events, songs, artists, matches))
+
+
+def numbered_plays(play_events: DataFrame, start_id: int = 1) -> DataFrame:
+    """Plays with a songplay_id from ``start_id`` in arrival order."""
+    return number_rows(play_events, arrival(), file_line_buckets(), "songplay_id", start_id)
+
+
 def build_songplays(play_events: DataFrame, songs: DataFrame | None, artists: DataFrame | None, start_id: int = 1,
                     matches: DataFrame | None = None) -> DataFrame:
     """The plays of ``songplay_rows``, numbered from ``start_id`` in arrival order."""
-    rows = songplay_rows(play_events, songs, artists, matches)
-    return number_rows(rows, arrival(), file_line_buckets(), "songplay_id", start_id).select(*SONGPLAY_COLUMNS)
+    return songplay_rows(numbered_plays(play_events, start_id), songs, artists, matches).select(*SONGPLAY_COLUMNS)
 
 
 # -- archive-level entry points --------------------------------------------------------

@@ -73,6 +73,60 @@ def test_malformed_log_fails_before_any_table_changes(spark, landing):
     assert {n: sorted(map(tuple, store.read(n).collect())) for n in jobs.INCREMENTAL_TABLES} == before
 
 
+def stored(store, names):
+    return {n: sorted(map(repr, store.read(n).collect())) for n in names}
+
+
+def test_play_without_a_time_leaves_all_tables(spark, landing):
+    store = TableStore(spark, f"{landing}/wh")
+    jobs.run_music_incremental(spark, read_song_files(spark, f"{landing}/songs"), read_log_files(spark, f"{landing}/logs"), store)
+    before = stored(store, jobs.INCREMENTAL_TABLES)
+    folders = sorted(os.listdir(f"{landing}/wh/songs"))
+    write(f"{landing}/more/new.json", song("S9", artist_id="AR9"))
+    write(f"{landing}/late/day.json", event("5", "free", None) + "\n")  # made-up corrupted event
+    with pytest.raises(Exception, match="required value is NULL"):
+        jobs.run_music_incremental(spark, read_song_files(spark, f"{landing}/more"), read_log_files(spark, f"{landing}/late"), store)
+    assert stored(store, jobs.INCREMENTAL_TABLES) == before
+    assert sorted(os.listdir(f"{landing}/wh/songs")) == folders and not os.listdir(f"{landing}/wh/_work")
+
+
+def test_late_song_is_linked_to_stored_plays(spark, landing):
+    store = TableStore(spark, f"{landing}/wh")
+    logs = read_log_files(spark, f"{landing}/logs")
+    write(f"{landing}/early/one.json", song("S5", title="other"))
+    jobs.run_music_incremental(spark, read_song_files(spark, f"{landing}/early"), logs, store)
+    rest = store.read("songplays").drop("song_id", "artist_id")
+    before = sorted(map(repr, rest.collect()))
+    write(f"{landing}/late/two.json", song("S8"))
+    late = read_song_files(spark, f"{landing}/late")
+    assert [tuple(r) for r in jobs.relink_songplays(spark, late, store).collect()] == [("S8", "AR1", 0, 2)]
+    assert sorted(map(repr, store.read("songplays").drop("song_id", "artist_id").collect())) == before
+    parts = store.parts("songplays")
+    assert [tuple(r) for r in jobs.relink_songplays(spark, late, store).collect()] == [("S8", "AR1", 2, 0)]
+    write(f"{landing}/later/three.json", song("S1"))  # matches too, but the plays are linked
+    again = jobs.relink_songplays(spark, read_song_files(spark, f"{landing}/later"), store)
+    assert [tuple(r) for r in again.collect()] == [("S8", "AR1", 2, 0)] and store.parts("songplays") == parts
+
+
+def test_log_month_runs_replace_their_month_only(spark, workdir):
+    store = TableStore(spark, workdir)
+
+    def lines(path, *events):
+        return [(path, n, e) for n, e in enumerate(events, 1)]
+
+    march = lines("log_data/2019/03/a.json", event("1", "free", 1551398400000), event("", "free", 1551398400001, page="Home"))
+    april = lines("log_data/2019/04/b.json", event("2", "free", 1551398400000))  # a late line stays with its file
+    logs = spark.createDataFrame(march + april + lines("elsewhere/2019/03/c.json", "not staged"), "path string, line_no int, line string")
+    for month in ("03", "04", "03"):
+        jobs.stage_log_month(spark, logs, store, "2019", month)
+    expected = [("2019-03", 1, 2, 1, 1), ("2019-04", 1, 1, 1, 1)]
+    assert sorted(map(tuple, jobs.log_month_report(store).collect())) == expected
+    broken = spark.createDataFrame(lines("log_data/2019/03/a.json", event("1", None, 1)), logs.schema)  # made-up missing level
+    with pytest.raises(Exception, match="required value is NULL: level"):
+        jobs.stage_log_month(spark, broken, store, "2019", "03")
+    assert sorted(map(tuple, jobs.log_month_report(store).collect())) == expected
+
+
 def test_command_line_runs_the_bulk_job(spark, landing):
     args = parser().parse_args(["music-bulk", "--songs", f"{landing}/songs", "--logs", f"{landing}/logs",
                                 "--warehouse", f"{landing}/bulk"])

@@ -8,10 +8,11 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from stellate.plans import election, jobs, music
 from stellate.sources.archive import read_raw
+from stellate.sources.files import read_log_files
 from stellate.sources.tables import TableStore
 from stellate.streaming import daily_plays, listen_files, vote_totals
 
@@ -32,45 +33,69 @@ def write(path, lines):
         f.write("\n".join(lines) + "\n")
 
 
-def test_log_file_stream_restarts_and_replays(spark, workdir):
-    logs = f"{workdir}/logs"
-    write(f"{logs}/2019/03/2019-03-02-events.json", [line("1", "paid", 1551484800000), line("2", "free", 1551484801000)])
-    write(f"{logs}/2019/03/2019-03-01-events.json", [line("1", "free", 1551398400000, song="U")])
-    store = TableStore(spark, f"{workdir}/tables")
-    songs = spark.createDataFrame([("a.json", json.dumps(SONG))], "path string, body string")
-    jobs.load_catalogue(store, songs)
-    pattern = f"{logs}/*/*/*.json"
-    checkpoint = f"{workdir}/checkpoint"
+def contents(store):
+    """All rows of the five tables; songplay ids only need to be distinct, so they are left out."""
+    plays = store.read("songplays")
+    assert plays.count() == plays.select("songplay_id").distinct().count()
+    tables = {name: store.read(name) for name in jobs.INCREMENTAL_TABLES} | {"songplays": plays.drop("songplay_id")}
+    return {name: sorted(map(repr, df.collect())) for name, df in tables.items()}
+
+
+def stream(spark, store, folder):
+    files = listen_files.log_file_stream(spark, f"{folder}/logs/*.json")
+    listen_files.run_listen_files(spark, files, store, f"{folder}/checkpoint")
 
-    counts = {r.table_name: r.row_count for r in listen_files.run_listen_files(
-        spark, listen_files.log_file_stream(spark, pattern), store, checkpoint).collect()}
-    assert counts == {"songs": 1, "artists": 1, "users": 2, "time": 3, "songplays": 3}
-    users = {r.user_id: r.level for r in listen_files.stored_tables(spark, store)["users"].collect()}
-    assert users == {1: "free", 2: "free"}
 
-    again = {r.table_name: r.row_count for r in listen_files.run_listen_files(
-        spark, listen_files.log_file_stream(spark, pattern), store, checkpoint).collect()}
-    assert again == counts
+def songs(spark):
+    return spark.createDataFrame([("a.json", json.dumps(SONG))], "path string, body string")
 
-    write(f"{logs}/2019/03/2019-03-03-events.json", [line("3", "free", 1551571200000)])
-    later = {r.table_name: r.row_count for r in listen_files.run_listen_files(
-        spark, listen_files.log_file_stream(spark, pattern), store, checkpoint).collect()}
-    assert later == {**counts, "users": 3, "time": 4, "songplays": 4}
 
-    tables = listen_files.stored_tables(spark, store)
-    ids = [r.songplay_id for r in tables["songplays"].collect()]
-    assert len(set(ids)) == len(ids)
-    assert tables["songplays"].where(F.col("song_id") == "S1").count() == 3
+def test_batch_then_stream_equals_one_load(spark, workdir):
+    days = [
+        [line("1", "free", 1551398400000, song="U"), line("2", "free", 1551398400000)],
+        [line("1", "paid", 1551484800000), line("3", "free", 1551398400000)],
+        [line("3", "paid", 1551571200000), line("2", "paid", 1551571200000, song="U")],
+    ]
+    for number, day in enumerate(days):
+        write(f"{workdir}/{'first' if number == 0 else 'logs'}/{number}.json", day)
+        write(f"{workdir}/all/{number}.json", day)
+        if number:
+            os.utime(f"{workdir}/logs/{number}.json", (number, number))
+    whole, store = TableStore(spark, f"{workdir}/whole"), TableStore(spark, f"{workdir}/tables")
+    jobs.run_music_incremental(spark, songs(spark), read_log_files(spark, f"{workdir}/all"), whole)
+    jobs.run_music_incremental(spark, songs(spark), read_log_files(spark, f"{workdir}/first"), store)
+    stream(spark, store, workdir)
+    assert contents(store) == contents(whole)
+    stream(spark, store, workdir)  # a restart without new files
+    assert contents(store) == contents(whole)
+
+
+def test_failed_file_changes_nothing_and_the_stream_resumes(spark, workdir):
+    store = TableStore(spark, f"{workdir}/tables")
+    jobs.load_catalogue(store, songs(spark))
+    write(f"{workdir}/logs/1.json", [line("1", "free", 1551398400000)])
+    stream(spark, store, workdir)
+    before = contents(store)
+    # made-up corrupted value: the play has no time
+    write(f"{workdir}/logs/2.json", [line("2", "free", 1551398500000), line("3", "free", None)])
+    with pytest.raises(Exception, match="required value is NULL"):
+        stream(spark, store, workdir)
+    assert contents(store) == before
+    write(f"{workdir}/logs/2.json", [line("2", "free", 1551398500000), line("3", "free", 1551398600000)])
+    stream(spark, store, workdir)
+    assert {name: len(rows) for name, rows in contents(store).items()} == {
+        "songs": 1, "artists": 1, "users": 3, "time": 3, "songplays": 3}
 
 
 def test_replayed_batch_adds_nothing(spark, workdir):
     store = TableStore(spark, f"{workdir}/tables")
-    jobs.load_catalogue(store, spark.createDataFrame([("a.json", json.dumps(SONG))], "path string, body string"))
+    jobs.load_catalogue(store, songs(spark))
     files = spark.createDataFrame([("day.json", line("1", "free", 1551398400000) + "\n")], "path string, body string")
-    listen_files.apply_log_batch(spark, store, files, 0)
-    listen_files.apply_log_batch(spark, store, files, 0)
-    counts = {r.table_name: r.row_count for r in listen_files.stream_table_counts(spark, store).collect()}
-    assert counts == {"songs": 1, "artists": 1, "users": 1, "time": 1, "songplays": 1}
+    for _ in range(2):
+        listen_files.apply_log_batch(store, files, 0, "a")
+    assert {name: len(rows) for name, rows in contents(store).items()} == dict.fromkeys(jobs.INCREMENTAL_TABLES, 1)
+    listen_files.apply_log_batch(store, files, 1, "a")
+    assert store.read("songplays").count() == 2
 
 
 def test_vote_totals_stream_equals_batch(spark, sf001):
