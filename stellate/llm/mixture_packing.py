@@ -174,6 +174,8 @@ def pack_mixture(
     by_task = stored.groupBy("queue", "task").agg(F.sum("tokens").alias("tokens"))  # a row for each task and queue
     earlier = Window.partitionBy("queue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_task.select("queue", "task", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("__first"))
+    # As a stored table its size is known before the join, so the ids are not shuffled while it is small.
+    starts.write.parquet(f"{path}-starts")
     tokens = [0] * (len(queues) + 1)
     for row in by_task.groupBy("queue").agg(F.sum("tokens")).collect():  # a row for each queue
         tokens[row[0]] = row[1]
@@ -199,7 +201,7 @@ def pack_mixture(
 
     placed = F.arrow_udf(place, PLACED)(F.col("queue"), F.col("before") + F.col("__first"), F.col("ids"))
     return (
-        stored.join(starts, ["queue", "task"])
+        stored.join(spark.read.parquet(f"{path}-starts"), ["queue", "task"])
         .select(F.col("id").alias(key), F.col("tokens").alias("doc_tokens"), F.explode(placed).alias("piece"))
         .select(key, "piece.start", "piece.length", "piece.ids_crc32", "doc_tokens", "piece.sequence_id", "piece.offset")
     )
