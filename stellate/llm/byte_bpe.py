@@ -27,7 +27,7 @@ SPLIT = regex.compile(
 )
 #: A text may be cut before a space unless that space has white space on both sides.
 UNSAFE_SPACE = re.compile(f" (?<=[{WHITE_SPACE}] )[{WHITE_SPACE}]")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Longer words (a line of base64, text without spaces) are encoded but not kept.
 CACHED_WORD_LENGTH = 64
 

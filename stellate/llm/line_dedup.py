@@ -28,7 +28,7 @@ SIMILARITY = 0.8
 COUNTERS = 1 << 22
 COUNTER_PARTS = 64
 #: Bytes of text worked on at once; a longer text is taken whole.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 RARITY_BITS = 6
 #: Bits of the filter that tells which lines are to be verified, in maps of 2^15.
 FILTER_MAPS = 2048
@@ -75,7 +75,7 @@ def split_lines(data: np.ndarray, starts: np.ndarray) -> Lines:
     running sums, so no string is made for it.
     """
     size = len(data)
-    forward, back = _powers(1 << max(21, size.bit_length()))
+    forward, back = _powers(1 << max(19, size.bit_length()))
     values = BYTE_VALUES[data]
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(values * forward[:size], out=sums[1:])
