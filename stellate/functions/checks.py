@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def require(col: Column, what: str) -> Column:
@@ -28,16 +29,29 @@ def number_or_null(col: Column, to: str) -> Column:
     return col.try_cast(to)
 
 
-def strict_json_object(text: Column) -> Column:
-    """``text`` unchanged if it is one JSON object and nothing else, NULL if NULL; else the job fails.
+#: Marks the object that is put behind a JSON text to see where the text ends.
+END_OF_TEXT = "stellate_end_of_text"
 
-    ``from_json`` stops reading after the first object, so text behind it, a second
-    object and an empty line would pass unseen.
+
+def json_object(text: Column, kind: T.StructType | T.MapType) -> Column:
+    """A generator (for ``select``) of one value per row: ``text``, a JSON object and nothing else, read as ``kind``.
+
+    NULL gives NULL; invalid JSON or anything beside the object fails the job.
+    ``from_json`` would stop behind the first object, so the text is read as the first
+    of two elements, and the second must be the mark put there.  As a generator the
+    value is computed once, whatever later filters and columns take from it.
     """
-    trimmed = F.trim(text)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    whole = trimmed.startswith("{") & trimmed.endswith("}") & F.coalesce(single, F.lit(False))
-    return F.when(text.isNull() | whole, text).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), text)))
+    if isinstance(kind, T.StructType):
+        kind = T.StructType([*kind.fields, T.StructField(END_OF_TEXT, T.StringType())])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_OF_TEXT}":"1"}}]'))
+    both = F.from_json(marked, T.ArrayType(kind), {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+
+    def only(read: Column) -> Column:
+        whole = (F.size(read) == 2) & F.coalesce(F.get(read, F.lit(1))[END_OF_TEXT] == "1", F.lit(False))
+        return F.when(text.isNull() | (text.rlike(r"^[ \t\r\n]*\{") & whole), F.get(read, F.lit(0))).otherwise(
+            F.raise_error(F.concat(F.lit("not a JSON object: "), text)))
+
+    return F.explode(F.transform(F.array(both), only))
 
 
 def strict_cast(col: Column, to: str, what: str) -> Column:

@@ -49,8 +49,9 @@ def truncate_utf8(col: Column, width: int = DEFAULT_TEXT_WIDTH) -> Column:
 
 
 def _accented_letters() -> tuple[str, str]:
-    """Letters that Unicode writes as a base letter with marks, up to U+024F, and those bases."""
-    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in range(0xC0, 0x250)]
+    """Latin letters that Unicode writes as a base letter with marks, and those bases."""
+    latin = [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))) for c in latin]
     marked = [(letter, parts[0]) for letter, parts in pairs if len(parts) > 1]
     return "".join(letter for letter, _ in marked), "".join(base for _, base in marked)
 

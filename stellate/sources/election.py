@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stellate.functions.checks import strict_cast, strict_json_object
+from stellate.functions.checks import json_object, strict_cast
 from stellate.functions.text import blank_to_null, truncate_utf8
 
 # Columns of the candidacy extract, in file order.
@@ -79,11 +80,13 @@ def stage_section_electorate(raw: DataFrame) -> DataFrame:
     return stage_text_columns(raw, ELECTORATE_COLUMNS)
 
 
-def _census_flag(text: Column) -> Column:
+def _census_flag(text: Column, written_as_text: Column) -> Column:
     """JSON true/false, or 1/0 as a number or text, to a boolean; anything else fails."""
     lowered = F.lower(text)
     return (
         F.when(text.isNull(), F.lit(None).cast("boolean"))
+        .when(written_as_text & lowered.isin("true", "false"),
+              F.raise_error(F.concat(F.lit("capital flag is text: "), text)).cast("boolean"))
         .when(lowered.isin("true", "1"), F.lit(True))
         .when(lowered.isin("false", "0"), F.lit(False))
         .otherwise(F.raise_error(F.concat(F.lit("invalid capital flag: "), text)).cast("boolean"))
@@ -96,15 +99,15 @@ def stage_city_census(census_lines: DataFrame) -> DataFrame:
     Other keys are ignored; blank text is NULL; counts accept a JSON integer or
     a string holding one; an invalid line or value fails the job.
     """
-    as_map = F.from_json(strict_json_object(F.col("line")), "map<string,string>", {"mode": "FAILFAST", "allowSingleQuotes": "false"})
-    # The map holds text only, so a flag written as text is told from the line itself.
-    text_flag = F.col("line").rlike(r'(?i)"capital"\s*:\s*"\s*(true|false)\s*"')
-    census_lines = census_lines.withColumn(
-        "line",
-        F.when(text_flag, F.raise_error(F.concat(F.lit("capital flag is text: "), F.col("line")))).otherwise(F.col("line")),
-    )
-    lowered = census_lines.select(F.transform_keys(as_map, lambda k, v: F.lower(k)).alias("m"))
+    def any_case(values: Column) -> Column:
+        return F.transform_keys(values, lambda key, _: F.lower(key))
+
+    texts = census_lines.select("line", json_object(F.col("line"), T.MapType(T.StringType(), T.StringType())).alias("m"))
+    # Text values look like others in the map; a flag must be a JSON boolean or number, or a number as text.
+    typed = any_case(F.try_parse_json("line").cast("map<string,variant>"))
+    kind = F.schema_of_variant(F.try_element_at(typed, F.lit("capital")))
+    lowered = texts.select(any_case(F.col("m")).alias("m"), (kind == "STRING").alias("text_flag"))
     cols = [blank_to_null(F.try_element_at(F.col("m"), F.lit(c))).alias(c) for c in CENSUS_TEXT]
-    cols.append(_census_flag(blank_to_null(F.try_element_at(F.col("m"), F.lit("capital")))).alias("capital"))
+    cols.append(_census_flag(blank_to_null(F.try_element_at(F.col("m"), F.lit("capital"))), F.col("text_flag")).alias("capital"))
     cols += [strict_cast(blank_to_null(F.try_element_at(F.col("m"), F.lit(c))), "int", c).alias(c) for c in CENSUS_COUNTS]
     return lowered.select(*cols)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellate.functions.checks import strict_cast, strict_json_object
+from stellate.functions.checks import json_object, strict_cast
 from stellate.functions.text import BLANK_CHARACTERS, DEFAULT_TEXT_WIDTH, blank_to_null, truncate_utf8
 
 # Keys of a song record, in file order, with their column types.
@@ -55,20 +55,17 @@ EVENT_FIELDS: list[tuple[str, str, str, int | None]] = [
 
 PLAY_PAGE = "NextSong"
 
-FAILFAST = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
-
-
 def _text_schema(keys: list[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys])
 
 
 def parse_json_text(col: Column, keys: list[str]) -> Column:
-    """Parse a JSON object into a struct of text values, one per key (exact case).
+    """Parse a JSON object into a struct of text values, one per key (exact case); for ``select``.
 
     Missing keys and JSON null give NULL; numbers and booleans keep their JSON
     text; invalid JSON fails the job.
     """
-    return F.from_json(strict_json_object(col), _text_schema(keys), FAILFAST)
+    return json_object(col, _text_schema(keys))
 
 
 # -- song catalogue ------------------------------------------------------------
@@ -123,7 +120,7 @@ def stage_songs(song_files: DataFrame) -> DataFrame:
 def raw_artist_names(song_files: DataFrame) -> DataFrame:
     """Decoded ``artist_name`` of every record of every catalogue file, before any cut."""
     records = song_files.select(F.explode(_song_lines(F.col("body"))).alias("json"))
-    return records.select(parse_json_text(F.col("json"), ["artist_name"]).getField("artist_name").alias("artist_name"))
+    return records.select(parse_json_text(F.col("json"), ["artist_name"]).alias("r")).select("r.artist_name")
 
 
 # -- event logs ------------------------------------------------------------------

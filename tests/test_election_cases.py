@@ -8,8 +8,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
-from stellate.plans import city, election
+from stellate.operators.quality import QualityGateError
+from stellate.plans import audits, city, election, jobs
 from stellate.sources.election import CANDIDACY_COLUMNS, VOTE_COLUMNS, stage_candidacies, stage_vote_tallies
+from stellate.sources.music import parse_events
+from stellate.sources.tables import TableStore
 
 
 def _frame(spark, columns, rows):
@@ -106,3 +109,63 @@ def test_city_link_ignores_case_and_accents_and_keeps_states_apart(spark):
                                               "ibge_du_rural"]])
     link = city.build_location_city_link(loc, city.build_dim_city(staged)).collect()
     assert [(r.census_city, r.residential_population) for r in link] == [("São Paulo", 100)]
+
+
+JOB_TABLES = ["date", "candidate", "election", "location", "party", "votes"]
+
+
+def raw(spark, candidacy_rows, vote_rows):
+    return (_frame(spark, CANDIDACY_COLUMNS, [{**CANDIDACY, **o} for o in candidacy_rows]),
+            _frame(spark, VOTE_COLUMNS, [{**VOTE, **o} for o in vote_rows]))
+
+
+def stored(store):
+    return {name: sorted(map(repr, store.read(name).collect())) for name in JOB_TABLES}
+
+
+def test_releases_in_any_order_equal_one_load(spark, workdir):
+    first = ([{}, {"nr_partido": "22", "sg_partido": "CD", "nm_partido": "Partido C", "nr_cpf_candidato": "222"}],
+             [{"nr_votavel": "13123"}, {"nr_votavel": "22"}])
+    later = {"cd_eleicao": "700", "dt_eleicao": "07/10/2026", "ano_eleicao": "2026"}
+    second = ([{**later, "nm_candidato": "ANA B", "hh_geracao": "11:00:00", "nm_partido": "Partido A2"}],
+              [{**later, "nr_votavel": "13123", "nr_secao": "48"}, {**later, "nr_votavel": "96"}])
+    whole, store = TableStore(spark, f"{workdir}/whole"), TableStore(spark, f"{workdir}/releases")
+    jobs.run_election(spark, *raw(spark, first[0] + second[0], first[1] + second[1]), whole)
+    jobs.run_election_release(spark, *raw(spark, *second), store, "700")
+    jobs.run_election_release(spark, *raw(spark, first[0], first[1] * 2), store, "619")  # replaced by the next delivery
+    jobs.run_election_release(spark, *raw(spark, *first), store, "619")
+    assert stored(store) == stored(whole)
+    with pytest.raises(Exception, match="office"):
+        jobs.run_election_release(spark, *raw(spark, first[0], [{"ds_cargo": "XERIFE"}]), store, "619")
+    with pytest.raises(QualityGateError, match="votes.load_successful"):
+        empty = TableStore(spark, f"{workdir}/empty")
+        jobs.run_election_release(spark, *raw(spark, first[0], []), empty, "619")
+    assert stored(store) == stored(whole) and not empty.exists("party")
+
+
+def test_failed_gate_is_recorded(spark, workdir):
+    store = TableStore(spark, workdir)
+    with pytest.raises(QualityGateError, match="votes.load_successful"):
+        jobs.run_election(spark, *raw(spark, [{}], []), store)
+    results = {(r.table_name, r.check_name): (r.observed, r.passed) for r in store.read("quality_results").collect()}
+    assert results["votes", "load_successful"] == (0, False) and results["party", "unique_key"] == (0, True)
+    assert len(results) == 11
+
+
+def test_city_job(spark, workdir):
+    lines = ['{"city": "Vila", "state": "SP", "ibge_res_pop": 5}', '{"city": "Vila", "state": "MG", "ibge_res_pop": 6}']
+    census = spark.createDataFrame([("a.json", line) for line in lines], "path string, line string")
+    store = TableStore(spark, workdir)
+    assert [tuple(r) for r in jobs.run_city(spark, census, store).collect()] == [("staging_population", 2), ("city", 2)]
+    with pytest.raises(QualityGateError, match="city.load_successful"):
+        jobs.run_city(spark, census.limit(0), store)
+
+
+def test_audits_find_made_up_faults(spark):
+    table = spark.createDataFrame([(1, "a"), (1, None), (None, None)], "id int, name string")
+    assert tuple(audits.primary_key_audit("t", table, "id").first()) == ("t", "id", 1, 1, False)
+    assert [tuple(r)[1:] for r in audits.not_null_audit("t", table, ["id", "name"]).collect()] == [("id", 1, False), ("name", 2, False)]
+    log = '{"userId": "x", "ts": 1.5, "status": 200, "length": " "}'
+    events = parse_events(spark.createDataFrame([("p", 1, log)], "path string, line_no int, line string"))
+    found = {r.key_name: (r.present, r.bad) for r in audits.column_type_audit(events).collect()}
+    assert found["userId"] == (1, 1) and found["ts"] == (1, 1) and found["status"] == (1, 0) and found["length"] == (0, 0)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from stellate.functions.checks import number_or_null
 from stellate.functions.text import fold_case_and_accents
 from stellate.functions.time import parse_day_first_date
+from stellate.plans.music import play_rows
 from stellate.plans.election import votes_by_party_report
 from stellate.plans.music_reports import approx_daily_listeners_report
 from stellate.sources.election import stage_city_census
 from stellate.sources.music import first_song_records, parse_events, stage_songs
 
-BAD_OBJECTS = ["{} trailing", "{}}", "{}{}", "{}, {}", "{'a': 1}", "[{}]", "1"]
+BAD_OBJECTS = ["{} trailing", "{}}", "{}{}", "{}, {}", "{'a': 1}", "[{}]", "1", "null",
+               '{"page":"A"}],[{"page":"B"}']
 
 
 @pytest.mark.parametrize("line", [*BAD_OBJECTS, "", "  "])
@@ -33,6 +35,22 @@ def test_bad_song_files_fail(spark, body):
             build(files).collect()
 
 
+def test_json_white_space_around_an_object_is_no_fault(spark):
+    logs = spark.createDataFrame([("p", 1, '\r\n {"page": "a],[b", "ts": 5}\t\r')], "path string, line_no int, line string")
+    assert [(r.e.page, r.e.ts) for r in parse_events(logs).collect()] == [("a],[b", "5")]
+
+
+def test_plays_parse_each_line_once(spark):
+    logs = spark.createDataFrame([("p", 1, "{}")], "path string, line_no int, line string")
+    plan = play_rows(parse_events(logs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_keys_inside_other_census_values_do_not_count(spark):
+    line = '{"city": "Vila", "state": "SP", "CAPITAL": true, "old": {"capital": "true"}}'
+    assert stage_city_census(spark.createDataFrame([("p", line)], "path string, line string")).first().capital is True
+
+
 def test_census_flag_must_not_be_text(spark):
     def capital(value):
         line = '{"city": "Vila", "state": "SP", "capital": ' + value + "}"
@@ -54,9 +72,9 @@ def test_numbers_dates_and_names(spark):
     assert str(value(parse_day_first_date(F.lit("1/9/2022")))) == "2022-09-01"
     with pytest.raises(Exception, match="day-first"):
         value(parse_day_first_date(F.lit("001/10/2022")))
-    folded = [value(fold_case_and_accents(F.lit(t))) for t in ("São João", "SAO JOAO", "São João", "Æ", "ae", "nº", "no")]
+    folded = [value(fold_case_and_accents(F.lit(t))) for t in ("São João", "SAO JOAO", "São João", "Æ", "ae", "nº", "no", "Ẽ", "e")]
     assert folded[0] == folded[1] == folded[2]
-    assert len(set(folded[3:])) == 4
+    assert len(set(folded[3:7])) == 4 and folded[7] == folded[8]
 
 
 def test_one_row_for_each_party(spark):
