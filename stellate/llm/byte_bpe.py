@@ -68,11 +68,12 @@ class ByteBpe:
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
-            kind = json.load(file)["pre_tokenizer"]
+            settings = json.load(file)
+        kind = settings["pre_tokenizer"]
         if kind.get("type") != "ByteLevel" or kind.get("add_prefix_space"):
             raise ValueError(f"{path} is not a byte-level BPE tokenizer without a prefix space")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token["content"] for token in settings["added_tokens"]]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.marks = {mark: self.encode_piece(mark) for mark in ",."}
         self.words = _Words(self)
@@ -90,6 +91,8 @@ class ByteBpe:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for null or ''."""
         if not text:
             return b""
+        if any(token in text for token in self.special):  # their ids are not made of pieces
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if UNSAFE_SPACE.search(text):
             return self.encode_plain(text)
         first, *words = text.split(" ")

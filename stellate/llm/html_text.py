@@ -42,6 +42,7 @@ ASIDE_WORDS = frozenset(
     "pager pagination paywall popup privacy promo promoted promotion recommended related replies respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget widgets".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Text of these stands apart from its neighbours in a line.
@@ -75,6 +76,13 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.new_line()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """The end of a declaration like ``<![if x]>``; one of an unknown kind is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def new_line(self, heading: bool = False) -> None:
         around = tuple(n for tag, n, _ in self.open if tag in CONTAINERS)
         doubts = tuple(n for _, n, kind in self.open if kind == "doubt")
@@ -93,7 +101,9 @@ class PageLines(HTMLParser):
             return "aside"
         if tag in ("html", "body", "article", "main", "a"):
             return ""
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        # Ids of headings, and of sections inside an article, are often made of the heading's text.
+        heading = tag in HEADINGS or (tag == "section" and inside)
+        names = " ".join(values.get(name, "") for name in (("class", "role") if heading else ("class", "id", "role")))
         words = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
         words = re.sub(r"\b(has|no|with|without)[-_ ]\w+", "", words)  # "with-sidebar" names a neighbour
         return "doubt" if names and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words)) else ""
@@ -117,7 +127,7 @@ class PageLines(HTMLParser):
             self.aside += kind == "aside"
             self.links += tag == "a"
         if tag in BLOCKS or kind == "doubt":
-            self.new_line(tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
+            self.new_line(tag in HEADINGS)
 
     def handle_endtag(self, tag: str) -> None:
         self.line.tags += 1

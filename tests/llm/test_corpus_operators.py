@@ -46,9 +46,7 @@ def bpe():
 
 
 def encoded(bpe, text):
-    tokenizer = Tokenizer.from_file(bpe)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(bpe).encode(text or "", add_special_tokens=False).ids
 
 
 def crc(ids):
@@ -265,3 +263,17 @@ def test_unknown_languages_are_rejected(spark):
         model = train(docs.where(F.col("lang").isin(known) & (F.col("doc_id") < texts)))
         found = docs.where("doc_id >= 150").select("lang", predicted(model, F.col("text")).alias("found")).collect()
         assert all(r.found.rejected == (r.lang not in known) for r in found)
+
+
+@pytest.mark.parametrize("odd", ["<![bogus[ x ]]>", "<![ [", "<![if x]>", "<![CDATA[ x ]]>", "<!", "<?", "<![bogus"])
+def test_odd_declarations_do_not_stop_a_page(odd):
+    text = sentence(6, 60)
+    assert text in main_text(f"<body><article><p>{text}</p></article>{odd}</body>")
+    assert isinstance(main_text(odd), str)
+
+
+def test_ids_made_of_heading_text_do_not_hide_parts_of_an_article():
+    one, two, three = sentence(7, 60), sentence(8, 60), sentence(9, 60)
+    page = (f'<article><p>{one}</p><h2 id="related-work">Related work</h2><p>{two}</p>'
+            f'<section id="privacy"><h2>Privacy</h2><p>{three}</p></section></article>')
+    assert main_text(page).split("\n\n") == [one, "Related work", two, "Privacy", three]
