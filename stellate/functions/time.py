@@ -53,11 +53,22 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
 DAY_FIRST_DIGITS = r"^\d{1,2}/\d{1,2}/\d{4}"
 
 
+def day_first_or_null(text: Column) -> Column:
+    """Local midnight of ``d/M/yyyy`` text, NULL where it is no such date."""
+    return F.when(text.rlike(DAY_FIRST_DIGITS + "$"), F.try_to_timestamp(text, F.lit(DAY_FIRST_DATE)))
+
+
+def day_first_time_or_null(date_text: Column, time_text: Column) -> Column:
+    """Local time of a ``d/M/yyyy`` date and an ``H:mm:ss`` time, NULL where they form none."""
+    text = F.concat(date_text, F.lit(" "), time_text)
+    return F.when(text.rlike(DAY_FIRST_DIGITS), F.try_to_timestamp(text, F.lit(DAY_FIRST_DATETIME)))
+
+
 def parse_day_first_date(text: Column, what: str = "date") -> Column:
     """Parse ``d/M/yyyy`` text; NULL stays NULL and an invalid date fails the job."""
     # One parse per value: the parsed local midnight is cast back to a date in
     # the same session zone, so the calendar date is the one written.
-    parsed = F.when(text.rlike(DAY_FIRST_DIGITS + "$"), F.try_to_timestamp(text, F.lit(DAY_FIRST_DATE)))
+    parsed = day_first_or_null(text)
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid day-first {what}: "), text)),
@@ -70,7 +81,7 @@ def parse_day_first_datetime(date_text: Column, time_text: Column, what: str = "
     NULL when either part is NULL; an invalid pair fails the job.
     """
     text = F.concat(date_text, F.lit(" "), time_text)
-    parsed = F.when(text.rlike(DAY_FIRST_DIGITS), F.try_to_timestamp(text, F.lit(DAY_FIRST_DATETIME)))
+    parsed = day_first_time_or_null(date_text, time_text)
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"invalid day-first {what}: "), text)),
@@ -81,6 +92,8 @@ __all__ = [
     "EPOCH_TEXT",
     "epoch",
     "calendar_parts",
+    "day_first_or_null",
+    "day_first_time_or_null",
     "epoch_millis_to_second",
     "epoch_millis_to_timestamp",
     "parse_day_first_date",

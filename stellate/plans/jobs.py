@@ -33,6 +33,7 @@ from stellate.operators.conform import conform_to_schema
 from stellate.operators.quality import enforce, quality_gate
 from stellate.plans import city, election, music, music_bulk
 from stellate.plans.audits import REQUIRED_EVENT_COLUMNS
+from stellate.plans.erasure import TITLES, without_erased
 from stellate.sources.archive import read_raw
 from stellate.sources.election import stage_candidacies, stage_city_census, stage_vote_tallies
 from stellate.sources.music import EVENT_FIELDS, PLAY_PAGE, first_song_records, parse_events, stage_listen_events, stage_songs
@@ -78,8 +79,6 @@ def load_catalogue(store: TableStore, song_files: DataFrame) -> None:
     load_catalogue_rows(store, music.catalogue_rows(first_song_records(song_files)))
 
 
-#: What a play without a song was called, by songplay_id: later songs are matched to it.
-TITLES = "unlinked_titles"
 LAST_ID = "last songplay_id"
 
 
@@ -96,6 +95,7 @@ def load_plays(store: TableStore, plays_in: DataFrame, update_level: bool = Fals
     pass the song lookup computed once for several calls.
     """
     with store.together():
+        plays_in = without_erased(store, plays_in)
         count, first, last = plays_in.agg(F.count(F.lit(1)), F.min("ts"), F.max("ts")).first()
         if not count and store.exists("songplays"):
             return
@@ -196,7 +196,7 @@ def run_music_bulk(spark: SparkSession, song_files: DataFrame, listen_logs: Data
     """Stage both sources, then refresh five tables from staging; return row counts."""
     with store.together():
         loads.full_refresh(store, "staging_songs", stage_songs(song_files))
-        loads.full_refresh(store, "staging_events", stage_listen_events(listen_logs))
+        loads.full_refresh(store, "staging_events", without_erased(store, stage_listen_events(listen_logs)))
         songs_stage, events_stage = store.read("staging_songs"), store.read("staging_events")
         loads.full_refresh(store, "songplays", music_bulk.build_bulk_songplays(events_stage, songs_stage))
         loads.full_refresh(store, "users", music_bulk.build_bulk_users(events_stage))
@@ -226,7 +226,7 @@ def stage_log_month(spark: SparkSession, listen_logs: DataFrame, store: TableSto
     stage_table(
         spark, store, "staging_events", template,
         reader=lambda _, folder: listen_logs.where(F.col("path").startswith(folder)),
-        stager=lambda lines: conform_to_schema(stage_listen_events(lines), EVENT_SCHEMA, REQUIRED_EVENT_COLUMNS),
+        stager=lambda lines: conform_to_schema(without_erased(store, stage_listen_events(lines)), EVENT_SCHEMA, REQUIRED_EVENT_COLUMNS),
         part="{year}-{month}", year=year, month=month,
     )
 
@@ -264,25 +264,40 @@ def city_checks(city_table: DataFrame):
     return [("city", city_table, "unique_key", ["id"]), ("city", city_table, "load_successful", None)]
 
 
-def run_election(spark: SparkSession, candidacies_raw: DataFrame, votes_raw: DataFrame, store: TableStore) -> DataFrame:
-    """Stage both extracts, rebuild five dimensions and the fact, check them; return row counts.
+def fill_election_tables(store: TableStore, known: DataFrame | None = None) -> None:
+    """Refresh the five dimensions and the fact from the staged extracts.
 
-    Every check result is stored in ``quality_results`` before the job raises
-    on a failed check.
+    ``known`` may pass the candidacies that describe candidates and parties, if not all do.
     """
+    cands, votes = store.read("staging_candidates"), store.read("staging_votes")
+    known = cands if known is None else known
     with store.together():
-        loads.full_refresh(store, "staging_candidates", stage_candidacies(candidacies_raw))
-        loads.full_refresh(store, "staging_votes", stage_vote_tallies(votes_raw))
-        cands, votes = store.read("staging_candidates"), store.read("staging_votes")
         loads.full_refresh(store, "date", election.build_dim_date(votes))
-        loads.full_refresh(store, "candidate", election.build_dim_candidate(cands))
+        loads.full_refresh(store, "candidate", election.build_dim_candidate(known))
         loads.full_refresh(store, "election", election.build_dim_election(votes))
         loads.full_refresh(store, "location", election.build_dim_location(votes))
-        loads.full_refresh(store, "party", election.build_dim_party(cands))
+        loads.full_refresh(store, "party", election.build_dim_party(known))
         loads.full_refresh(store, "votes", election.build_fact_votes(votes, cands), partition_by=["date"])
+
+
+def check_election_tables(spark: SparkSession, store: TableStore) -> None:
+    """Store every check result in ``quality_results``, then raise on a failed check."""
     results = quality_gate(spark, election_checks({n: store.read(n) for n in ELECTION_TABLES}))
     loads.full_refresh(store, "quality_results", results)
     enforce(store.read("quality_results"), "election quality gate")
+
+
+def run_election(spark: SparkSession, candidacies_raw: DataFrame, votes_raw: DataFrame, store: TableStore) -> DataFrame:
+    """Stage both extracts, rebuild five dimensions and the fact, check them; return row counts.
+
+    Every check result is stored in ``quality_results`` before the job raises
+    on a failed check.
+    """
+    with store.together():
+        loads.full_refresh(store, "staging_candidates", stage_candidacies(candidacies_raw))
+        loads.full_refresh(store, "staging_votes", stage_vote_tallies(votes_raw))
+        fill_election_tables(store)
+    check_election_tables(spark, store)
     return table_counts(store, ["staging_candidates", "staging_votes", *ELECTION_TABLES])
 
 

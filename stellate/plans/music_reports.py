@@ -19,6 +19,7 @@ from stellate.operators.ids import file_line_buckets, number_rows
 from stellate.plans import music, music_bulk
 from stellate.sources.archive import read_raw
 from stellate.sources.music import plays, raw_artist_names
+from stellate.sources.tables import stored_once
 
 TOP_K = 10
 
@@ -395,9 +396,15 @@ def ambiguous_song_matches(spark: SparkSession, root: str) -> DataFrame:
     return ambiguous_matches_report(music.build_songs(recs), music.build_artists(recs))
 
 
+def matched_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (user_id, session_id, song_id) of plays with a song, computed once for reports that join them."""
+    matched = _songplays(spark, root).where(F.col("song_id").isNotNull())
+    return stored_once(matched.select("user_id", "session_id", "song_id").distinct(), "matched-songplays")
+
+
 def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of songs played in the same listening sessions."""
-    return songs_played_together_report(_songplays(spark, root))
+    return songs_played_together_report(matched_songplays(spark, root))
 
 
 def listener_retention(spark: SparkSession, root: str) -> DataFrame:

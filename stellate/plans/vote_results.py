@@ -88,6 +88,40 @@ def section_turnout_report(tallies: DataFrame, electorate: DataFrame) -> DataFra
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join by equal keys, NULL being a value like any other."""
+    right = right.withColumnsRenamed({key: f"r_{key}" for key in keys})
+    same = [left[key].eqNullSafe(right[f"r_{key}"]) for key in keys]
+    return left.join(right, same, "left").drop(*(f"r_{key}" for key in keys))
+
+
+def unusual_sections_report(tallies: DataFrame) -> DataFrame:
+    """How far each section's votes are from the shares of its municipality, per contest.
+
+    The deviation is the chi-squared sum over the municipality's ballot numbers, where a
+    section is expected to give each number its share of the municipality's votes.  With
+    ``a`` votes here of ``t`` in the municipality, that sum is (all votes / section's
+    votes) * sum(a * a / t) - section's votes; numbers without a tally here add nothing
+    to it, so sections are never crossed with ballot numbers.
+    """
+    place = [*CONTEST, "cd_municipio"]
+    ballots = tallies.groupBy(*place, "nr_votavel").agg(vote_total().alias("ballot_votes")).where("ballot_votes > 0")
+    totals = ballots.groupBy(*place).agg(
+        F.sum("ballot_votes").alias("all_votes"), F.count(F.lit(1)).alias("ballot_numbers")
+    )
+    amount = F.col("votes").cast("double")
+    sections = join_null_safe(tallies, ballots, [*place, "nr_votavel"]).groupBy(*place, "nr_zona", "nr_secao").agg(
+        vote_total().alias("votes"), F.sum(amount * amount / F.col("ballot_votes")).alias("squares")
+    )
+    votes = F.when(F.col("votes") != 0, F.col("votes"))
+    deviation = F.greatest(F.lit(0.0), F.col("all_votes") / votes * F.col("squares") - votes)
+    return join_null_safe(sections, totals, place).select(
+        *place, "nr_zona", "nr_secao", "votes",
+        F.coalesce("ballot_numbers", F.lit(0)).cast("long").alias("ballot_numbers"),
+        F.when(votes.isNotNull(), F.round(deviation, 6)).alias("deviation"),
+    )
+
+
 def party_names_report(fact: DataFrame, chronological: DataFrame, by_text: DataFrame) -> DataFrame:
     """Party-label votes with each party's latest name, and the name that day-first text order picks."""
     per_party = election.votes_by_party_report(fact, chronological)
@@ -212,3 +246,8 @@ def city_party_shares(spark: SparkSession, root: str) -> DataFrame:
 def party_urban_correlation(spark: SparkSession, root: str) -> DataFrame:
     """How each party's vote share across cities goes with how urban the cities are."""
     return party_urban_correlation_report(city_party_shares(spark, root), city.dim_city(spark, root))
+
+
+def unusual_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation of each polling section's votes from those of its municipality."""
+    return unusual_sections_report(current_vote_tallies(spark, root))

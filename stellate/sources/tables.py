@@ -44,6 +44,13 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/stellate-{purpose}-{uuid.uuid4().hex}"
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, computed once: written to a new scratch folder and read from there."""
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Tables under one warehouse folder."""
 
@@ -52,6 +59,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._open: dict | None = None  # the unpublished state inside ``together``
         self._written: list[str] = []
+        self._made: set[str] = set()  # every folder that this object wrote
 
     # -- files -----------------------------------------------------------------------
     def _path(self, path: str):
@@ -140,6 +148,21 @@ class TableStore:
         used = {"/".join(path.split("/")[:2]) for parts in tables.values() for path in parts.values()}
         return [f"{self.root}/{name}/{leaf}" for name in tables for leaf in self._listed(name) if f"{name}/{leaf}" not in used]
 
+    def parts_by_folder(self, name: str) -> list[list[str]]:
+        """A table's parts, those that were written to one folder together."""
+        groups: dict[str, list[str]] = {}
+        for part, path in self._state()["tables"].get(name, {}).items():
+            groups.setdefault("/".join(path.split("/")[:2]), []).append(part)
+        return list(groups.values())
+
+    def remove_own_unused(self) -> list[str]:
+        """Remove unused folders that this object wrote; the other unused folders are returned, not removed."""
+        unused = self.unused_folders()
+        for path in self._made.intersection(unused):
+            files, folder = self._path(path.removeprefix(f"{self.root}/"))
+            files.delete(folder, True)
+        return [path for path in unused if path not in self._made]
+
     # -- writing ---------------------------------------------------------------------
     def replace_parts(self, name: str, gone: Sequence[str], df: DataFrame, part: str | None = None,
                       partition_by: Sequence[str] = (), split_by: str | None = None) -> None:
@@ -152,6 +175,7 @@ class TableStore:
         with self.together():
             label, path = part or uuid.uuid4().hex, f"{name}/{PART}=p{uuid.uuid4().hex}"
             self._written.append(path)
+            self._made.add(f"{self.root}/{path}")
             writer = df.write.mode("errorifexists")
             if split_by or partition_by:
                 writer = writer.partitionBy(*([split_by] if split_by else partition_by))

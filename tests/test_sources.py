@@ -50,6 +50,27 @@ def test_log_files_are_numbered_by_line(spark, workdir):
     assert [(r.user_id, r.page) for r in staged] == [(7, "NextSong"), (None, "Home")]
 
 
+def test_a_log_file_is_numbered_alike_in_any_splits(spark, workdir):
+    ends = ["\n", "\r\n", "\n\n"]
+    texts = {name: "".join(f"{name}{n:04d}" + "x" * (n * n % 97) + ends[n % 3] for n in range(400)) for name in "ab"}
+    texts["c"] = "one line without an end"
+    for name, text in texts.items():
+        _write(f"{workdir}/{name}.json", text)
+    expected = sorted(
+        (name, n, line) for name, text in texts.items() for n, line in enumerate(text.replace("\r", "").split("\n"), 1) if line
+    )
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for split_bytes in (size, "3000", "700"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            lines = read_log_files(spark, workdir)
+            assert sorted((r.path[-6], r.line_no, r.line) for r in lines.collect()) == expected
+            late = lines.where("line_no > 300 AND path LIKE '%b.json'").orderBy("line_no").collect()
+            assert [(r.line_no, r.line) for r in late] == [x[1:] for x in expected if x[0] == "b" and x[1] > 300]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_non_integer_user_id_fails(spark):
     # made-up malformed event for the test
     lines = spark.createDataFrame([("p", 1, '{"userId":"abc","ts":1}')], "path string, line_no int, line string")
