@@ -23,6 +23,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -136,11 +137,14 @@ class TableStore:
         if not folders:
             raise FileNotFoundError(f"table {name!r} is not stored under {self.root}")
         schema = StructType.fromJson(state["schemas"][name])
-        wanted = [f"{self.root}/{folders[part]}" for part in (folders if parts is None else parts)]
-        if not wanted:
+        # Spark reads folders as one table only if they lie equally deep; parts of a split write lie deeper.
+        by_depth: dict[int, list[str]] = {}
+        for part in folders if parts is None else parts:
+            by_depth.setdefault(folders[part].count("/"), []).append(f"{self.root}/{folders[part]}")
+        if not by_depth:
             return self.spark.createDataFrame([], schema)
         base = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return base.parquet(*wanted).select(*schema.names)
+        return reduce(DataFrame.union, [base.parquet(*paths).select(*schema.names) for paths in by_depth.values()])
 
     def unused_folders(self) -> list[str]:
         """Folders of tables that the current state does not name."""
