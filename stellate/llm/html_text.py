@@ -42,6 +42,7 @@ ASIDE_WORDS = frozenset(
     "pager pagination paywall popup privacy promo promoted promotion recommended related replies respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget widgets".split()
 )
+LISTS = frozenset("dl ol ul".split())
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,10 +53,11 @@ RADIUS = 2
 
 @dataclass
 class Line:
-    """A block's text, the tags and link text in it, and the elements around it."""
+    """A block's text, the tags and link text in it, and the numbers of the innermost elements around it (0: none)."""
 
-    around: tuple[int, ...]
-    doubts: tuple[int, ...]
+    container: int
+    doubt: int
+    items: int  # the list that it is in
     heading: bool = False
     parts: list[str] = field(default_factory=list)
     tags: int = 0
@@ -69,6 +71,10 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, str]] = []  # element, its number, and how it stands to the article
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` the elements of a tag are
+        self.within: dict[str, list[int]] = {"container": [0], "doubt": [0], "list": [0]}  # numbers of open elements
+        self.last_container = [-1]  # where in ``open`` containers are
+        self.outer: dict[str, dict[int, int]] = {"container": {}, "doubt": {}, "list": {}}  # the next such element around
         self.count = 0
         self.articles: set[int] = set()  # numbers of the elements that the page itself names as its article
         self.aside = 0
@@ -84,16 +90,19 @@ class PageLines(HTMLParser):
             return self.rawdata.find(">", i) + 1 or -1
 
     def new_line(self, heading: bool = False) -> None:
-        around = tuple(n for tag, n, _ in self.open if tag in CONTAINERS)
-        doubts = tuple(n for _, n, kind in self.open if kind == "doubt")
-        self.line = Line(around, doubts, heading)
+        self.line = Line(*(numbers[-1] for numbers in self.within.values()), heading)
         self.lines.append(self.line)
 
+    def roles(self, tag: str, kind: str) -> list[str]:
+        """Which of the innermost elements that lines know an element may be."""
+        found = {"container": tag in CONTAINERS, "doubt": kind == "doubt", "list": tag in LISTS}
+        return [role for role, holds in found.items() if holds]
+
     def kind(self, tag: str, attributes: list[tuple[str, str | None]]) -> str:
         """'aside' for what is never article text, 'doubt' if only a name says so, else ''."""
         if tag in ASIDE:
             return "aside"
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
+        inside = bool(self.places["article"] or self.places["main"])
         if tag == "header" and not inside:
             return "aside"
         values = {name: value or "" for name, value in attributes}
@@ -121,6 +130,12 @@ class PageLines(HTMLParser):
         kind = self.kind(tag, attrs)
         if tag in BLOCKS or tag in CONTAINERS or kind or tag == "a":
             self.count += 1
+            self.places[tag].append(len(self.open))
+            if tag in CONTAINERS:
+                self.last_container.append(len(self.open))
+            for role in self.roles(tag, kind):
+                self.outer[role][self.count] = self.within[role][-1]
+                self.within[role].append(self.count)
             self.open.append((tag, self.count, kind))
             if tag in ("article", "main"):
                 self.articles.add(self.count)
@@ -131,21 +146,25 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.line.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.close_element(at)
-                break
-            if self.open[at][0] in CONTAINERS and tag not in CONTAINERS and tag not in ASIDE:
-                break  # a stray end tag closes nothing outside its container
+        at = self.places[tag][-1] if self.places[tag] else -1
+        # A stray end tag closes nothing outside its container.
+        if at >= 0 and (at >= self.last_container[-1] or tag in CONTAINERS or tag in ASIDE):
+            self.close_element(at)
         if tag in BLOCKS:
             self.new_line()
 
     def close_element(self, at: int) -> None:
-        for tag, _, kind in self.open[at:]:
+        broken = False
+        while len(self.open) > at:
+            tag, _, kind = self.open.pop()
+            self.places[tag].pop()
+            if tag in CONTAINERS:
+                self.last_container.pop()
+            for role in self.roles(tag, kind):
+                self.within[role].pop()
             self.aside -= kind == "aside"
             self.links -= tag == "a"
-        broken = any(kind == "doubt" for _, _, kind in self.open[at:])
-        del self.open[at:]
+            broken = broken or kind == "doubt"
         if broken:
             self.new_line()
 
@@ -164,6 +183,13 @@ def smoothed(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, weights)[middle] / np.convolve(np.ones(len(values)), weights)[middle]
 
 
+def summed(amounts: dict[int, int], outer: dict[int, int]) -> dict[int, int]:
+    """Add the amount of each element to all elements around it, which have smaller numbers."""
+    for number in sorted(outer, reverse=True):
+        amounts[outer[number]] += amounts[number]
+    return amounts
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, white space collapsed, joined by an empty line.
 
@@ -180,30 +206,42 @@ def main_text(html: str | None) -> str:
     # A name on the element around nearly all of the page marks nothing.
     held: dict[int, int] = defaultdict(int)
     for line in lines:
-        for number in line.doubts:
-            held[number] += len(line.text)
+        held[line.doubt] += len(line.text)
+    summed(held, page.outer["doubt"])
     nearly_all = 0.9 * sum(len(line.text) for line in lines)
-    lines = [line for line in lines if all(held[number] > nearly_all for number in line.doubts)]
+    lines = [line for line in lines if not line.doubt or held[line.doubt] > nearly_all]
     if not lines:
         return ""
     ratios = smoothed(np.array([(len(line.text) - min(line.linked, len(line.text))) / max(1, line.tags) for line in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
+    # Menus beside long text are smoothed up with it, so lines that are all link do not tell where the article is.
+    written = content & np.array([line.linked < len(line.text) for line in lines])
+    marks = written if written.any() else content
     found: dict[int, int] = defaultdict(int)
     members: dict[int, int] = defaultdict(int)
-    for line, chosen in zip(lines, content, strict=True):
-        for number in line.around:
-            found[number] += bool(chosen)
-            members[number] += 1
+    for line, marked in zip(lines, marks, strict=True):
+        found[line.container] += bool(marked)
+        members[line.container] += 1
+    around = page.outer["container"]
+    summed(found, around)
+    summed(members, around)
     # An element around a single line is a wrapper, not an article, unless nothing else is on the page.
-    whole = [n for n, times in found.items() if times == content.sum() and (members[n] > 1 or len(lines) == 1)]
-    article = max(whole, default=None)
+    whole = [n for n in around if found[n] == marks.sum() and (members[n] > 1 or len(lines) == 1)]
+    article = max(whole, default=0)
     # The elements around all of the text lie in each other, the innermost with the highest number.
     article = max(page.articles.intersection(whole), default=article)
-    return "\n\n".join(
-        line.text
+    inside = {article}
+    for number, parent in around.items():  # in the order of their numbers
+        if parent in inside:
+            inside.add(number)
+    kept = [
+        line.container in inside and (chosen or line.heading or 2 * line.linked <= len(line.text))
         for line, chosen in zip(lines, content, strict=True)
-        if (article is None or article in line.around)
-        and (chosen or line.heading or 2 * line.linked <= len(line.text))
+    ]
+    # An item that is all link, such as a source, belongs to the article if its list does.
+    lists = {line.items for line, keep in zip(lines, kept, strict=True) if keep and line.items}
+    return "\n\n".join(
+        line.text for line, keep in zip(lines, kept, strict=True) if keep or (line.items in lists and line.container in inside)
     )
 
 

@@ -102,9 +102,16 @@ def sketch(text: Column) -> Column:
 
 
 def fingerprint(sketched: Column) -> Column:
-    """A sketch as text, of letters if it has them: nine hexadecimal digits for each syncmer, the first its distance."""
-    digits = F.transform(F.coalesce(sketched["letters"], sketched["words"]), lambda x: F.lpad(F.hex(x), HEX_DIGITS, "0"))
-    return F.lower(F.array_join(digits, ""))
+    """A sketch as text: nine hexadecimal digits for each syncmer, the first its distance.
+
+    The syncmers of a short text's letters follow those of its words after a dot, so
+    everything that `likeness` compares can be read from two fingerprints.
+    """
+
+    def digits(found: Column) -> Column:
+        return F.lower(F.array_join(F.transform(found, lambda x: F.lpad(F.hex(x), HEX_DIGITS, "0")), ""))
+
+    return F.concat_ws(".", digits(sketched["words"]), digits(sketched["letters"]))
 
 
 def likeness(one: Column, other: Column) -> Column:

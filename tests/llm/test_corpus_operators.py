@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -223,6 +224,24 @@ def test_likeness_sees_passages_and_short_edits(spark):
         assert low <= row.alike <= high and row.same == (low == 1), row
 
 
+def test_likeness_can_be_read_from_fingerprints(docs):
+    def neighbours(printed: str) -> set:
+        found = [printed[at:at + 9] for at in range(0, len(printed), 9)]
+        return {(one[1:], other) for one, other in zip(found, found[1:])} if len(found) > 1 else set(found)
+
+    sketched = docs.select("doc_id", syncmers.sketch(F.col("text")).alias("sketch"))
+    other = sketched.select(F.col("doc_id").alias("other"), F.col("sketch").alias("other_sketch"))
+    rows = sketched.join(other, F.col("doc_id") <= F.col("other")).select(
+        syncmers.fingerprint(F.col("sketch")).alias("a"), syncmers.fingerprint(F.col("other_sketch")).alias("b"),
+        syncmers.likeness(F.col("sketch"), F.col("other_sketch")).alias("alike"),
+    ).collect()
+    for row in rows:
+        kinds = [row.a.split("."), row.b.split(".")]
+        one, two = (neighbours(kind[min(map(len, kinds)) - 1]) for kind in kinds)
+        expected = 2 * len(one & two) / (len(one) + len(two)) if one or two else 1.0
+        assert abs(row.alike - expected) < 1e-12
+
+
 def test_main_text():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class=ad>Buy this now, it is a good thing to have</div><article><h1>Head</h1>"
             "<p>A long enough &amp; plain\n paragraph of the article.<p>Short.</article><div id=comments>I liked this article a lot</div><footer>f</footer>")
@@ -277,3 +296,19 @@ def test_ids_made_of_heading_text_do_not_hide_parts_of_an_article():
     page = (f'<article><p>{one}</p><h2 id="related-work">Related work</h2><p>{two}</p>'
             f'<section id="privacy"><h2>Privacy</h2><p>{three}</p></section></article>')
     assert main_text(page).split("\n\n") == [one, "Related work", two, "Privacy", three]
+
+
+def test_link_items_of_an_article_stay():
+    """Made-up article that ends with a list of sources, some of them all link."""
+    one, two = sentence(10, 60), sentence(11, 60)
+    sources = ["A book of rivers, third edition, with maps", *(f"Source number {n}" for n in range(6))]
+    items = f"<li>{sources[0]}</li>" + "".join(f"<li><a href=/s>{source}</a></li>" for source in sources[1:])
+    page = f"<body><ul><li><a href=/>Home</a></li></ul><article><p>{one}</p><p>{two}</p><ul>{items}</ul></article></body>"
+    assert main_text(page).split("\n\n") == [one, two, *sources]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    started = time.monotonic()
+    assert main_text("<div>" * 100_000 + "text") == "text"
+    assert main_text("<a><div>" + "<ul>" * 50_000 + "text" + "</a>" * 50_000) == "text"
+    assert time.monotonic() - started < 60
