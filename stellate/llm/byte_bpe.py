@@ -13,23 +13,26 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: The characters that the split pattern's ``\s`` matches.
-WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 #: The split pattern of byte-level BPE files: contractions, words, numbers, symbols and white space.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: A text may be cut before a space unless that space has white space on both sides.
-UNSAFE_SPACE = re.compile(f" (?<=[{WHITE_SPACE}] )[{WHITE_SPACE}]")
-CACHED_WORDS = 300_000
-#: Longer words (a line of base64, text without spaces) are encoded but not kept.
-CACHED_WORD_LENGTH = 64
+#: The same for the standard library, which is faster; it tells apart all but `UNSURE` characters.
+FAST_SPLIT = re.compile(
+    r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+)
+#: Numbers that `FAST_SPLIT` takes for letters (such as ² or Ⅷ), and controls that it takes for white space.
+UNSURE = regex.compile(r"[\p{Nl}\p{No}\x1c-\x1f]")
+CACHED_PIECES = 300_000
+#: Longer pieces (a line of base64, text without spaces) are encoded but not kept.
+CACHED_LENGTH = 64
 
 
 def _byte_letters() -> str:
@@ -42,24 +45,25 @@ def _byte_letters() -> str:
     return "".join(chr(b if b in printable else next(others)) for b in range(256))
 
 
-class _Words(dict):
-    """Ids (little-endian unsigned 32-bit) by the word that follows a space."""
+class UnsureSplit(LookupError):
+    """A piece holds characters that `FAST_SPLIT` may have split wrongly."""
+
 
-    def __init__(self, encoder: ByteBpe) -> None:
+class _Pieces(dict):
+    """Ids (little-endian unsigned 32-bit) by piece of the split pattern."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.encoder = encoder
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
-            ids = self.encoder.encode_piece(" " + word)
-        elif word[-1:] in (",", ".") and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self.encoder.marks[word[-1]]
-        else:
-            ids = self.encoder.encode_plain(" " + word)
-        if len(word) <= CACHED_WORD_LENGTH:
-            if len(self) >= CACHED_WORDS:
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if UNSURE.search(piece):  # never kept, so it is met here each time
+            raise UnsureSplit(piece)
+        ids = self.encode(piece)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
 
@@ -75,28 +79,23 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token["content"] for token in settings["added_tokens"]]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.marks = {mark: self.encode_piece(mark) for mark in ",."}
-        self.words = _Words(self)
+        self.pieces = _Pieces(self.encode_piece)
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one piece of the split pattern."""
         spelled = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
         return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
-    def encode_plain(self, text: str) -> bytes:
-        """Ids of a text, piece by piece."""
-        return b"".join(map(self.encode_piece, SPLIT.findall(text)))
-
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for null or ''."""
         if not text:
             return b""
         if any(token in text for token in self.special):  # their ids are not made of pieces
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if UNSAFE_SPACE.search(text):
-            return self.encode_plain(text)
-        first, *words = text.split(" ")
-        return self.encode_plain(first) + b"".join(map(self.words.__getitem__, words))
+        try:
+            return b"".join(map(self.pieces.__getitem__, FAST_SPLIT.findall(text)))
+        except UnsureSplit:
+            return b"".join(map(self.encode_piece, SPLIT.findall(text)))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids that `encode` made."""

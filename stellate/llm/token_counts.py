@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.llm import byte_bpe
+from stellate.llm.shared import settled
 
 #: Lengths that are summed in one group; the groups are then added up.
 BLOCK = 1024
@@ -43,7 +44,8 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     two listed lengths see `totals_at`.  An empty histogram gives an empty table.
     """
     tokens = F.col("length") * F.col("documents")
-    blocks = histogram.withColumn("__block", F.floor(F.col("length") / BLOCK))
+    # Both the groups and the lengths are needed, but the texts should be encoded once.
+    blocks = settled(histogram).withColumn("__block", F.floor(F.col("length") / BLOCK))
     later = Window.orderBy(F.desc("__block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     after = (

@@ -54,6 +54,15 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_ids_are_those_of_the_tokenizer(bpe):
+    """Random texts of all kinds of characters, with many borders between them."""
+    letters = "ab Zé 1९ 2²½Ⅷ一ー̈'s'll_-.,\n\t\r\x1c\x1f\x85\xa0\u2003\u3000😀\x00"
+    rng, tokenizer, encoder = random.Random(3), Tokenizer.from_file(bpe), byte_bpe.load(bpe)
+    for length in [*range(1, 40)] * 50:
+        text = "".join(rng.choices(letters, k=length))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_places_every_id_once(docs, bpe):
     rows = pack_documents(docs, 2048, bpe).collect()
     sequences: dict[int, list] = {}
