@@ -179,14 +179,17 @@ def party_urban_correlation_report(shares: DataFrame, dim_city: DataFrame) -> Da
     ).where((F.col("rows") == 1) & F.col("urban").isNotNull())
     rows = shares.where(F.col("vote_share").isNotNull()).join(urban.select("city_id", "urban"), "city_id")
 
-    cities = rows.select(*contest, "city_id", "urban").distinct().groupBy(*contest).agg(
-        F.count(F.lit(1)).alias("cities"), F.avg("urban").alias("mean"), F.var_pop("urban").alias("spread"),
-        (F.min("urban") == F.max("urban")).alias("alike"),
-    )
-    stated = rows.alias("r").join(
-        cities.alias("c"),
-        [F.col(f"r.{name}").eqNullSafe(F.col(f"c.{name}")) for name in contest],
-    ).select("r.*", "c.cities", "c.mean", "c.spread", "c.alike")
+    # A city has a row for each party; its urban share counts once for the contest.  Windows keep
+    # the shares from being computed a second time; a contest has at most cities times parties rows.
+    once = F.row_number().over(Window.partitionBy(*contest, "city_id").orderBy("party_number")) == 1
+    of_contest = Window.partitionBy(*contest)
+    counted = rows.withColumn("counted", F.when(once, F.col("urban")))
+    stated = counted.withColumns({
+        "cities": F.count("counted").over(of_contest),
+        "mean": F.avg("counted").over(of_contest),
+        "spread": F.var_pop("counted").over(of_contest),
+        "alike": F.min("counted").over(of_contest) == F.max("counted").over(of_contest),
+    })
     per_party = stated.groupBy(*contest, "party_number", "cities", "spread", "alike").agg(
         F.count(F.lit(1)).alias("present"),
         F.sum((F.col("urban") - F.col("mean")) * F.col("vote_share")).alias("together"),

@@ -44,3 +44,9 @@ def test_report_scans_only_the_columns_it_needs(spark, sf001, capsys):
 def test_reports_on_plays_scan_the_log_once(spark, sf001, capsys):
     text = plan_text(music_reports.plays_by_level(spark, sf001), capsys)
     assert text.count("listen_logs.parquet") == 1
+
+
+def test_city_reports_compute_party_shares_once(spark, sf001, capsys):
+    text = plan_text(vote_results.party_urban_correlation(spark, sf001), capsys)
+    shares = plan_text(vote_results.city_party_shares(spark, sf001), capsys)
+    assert text.count("vote_tallies.parquet") == shares.count("vote_tallies.parquet")
