@@ -27,6 +27,8 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 #: Labelled documents that training takes of each language at most.
 SAMPLE_PER_LANGUAGE = 400
+#: Parts that a language's documents are first drawn from.
+SAMPLE_PARTS = 64
 EPOCHS = 12
 #: Of the sample, one document in so many sets the temperature.
 CALIBRATION_SHARE = 5
@@ -192,10 +194,15 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language
         pairs = [subword_counts(t.as_py()) for t in texts]
         return pa.array([{"rows": rows, "shares": shares} for rows, shares in pairs], kind)
 
+    # Most rows may have one language, so each is first drawn from in parts.
+    part = F.pmod(F.xxhash64(key), F.lit(SAMPLE_PARTS))
+    drawn_in_part = Window.partitionBy(language, part).orderBy(F.xxhash64(key), key)
     drawn = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
     chosen = (
         labelled.where(F.col(language).isNotNull())
         .select(key, language)
+        .withColumn("__place", F.row_number().over(drawn_in_part))
+        .where(F.col("__place") <= per_language)
         .withColumn("__place", F.row_number().over(drawn))
         .where(F.col("__place") <= per_language)
         .select(key, F.col(language).alias("__language"))
