@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,23 @@ def test_stage_table_formats_its_location(spark, workdir):
                 lambda s, uri: read_delimited(s, uri, ["a", "b"]), lambda df: stage_text_columns(df, ["a", "b"]),
                 year="2024")
     assert [tuple(r) for r in store.read("staging").collect()] == [("1", None)]
+
+
+def test_steps_of_a_load_run_side_by_side_and_fail_together(spark, workdir):
+    store = TableStore(spark, f"{workdir}/side")
+    both = threading.Barrier(2, timeout=60)  # passed only if two steps run at once
+
+    def step(name, fails=False):
+        def run():
+            both.wait()
+            store.replace(name, spark.range(3))
+            if fails:
+                raise ValueError(name)
+        return run
+
+    with store.together():
+        loads.side_by_side(store, step("a"), step("b"))
+    assert store.read("a").count() == store.read("b").count() == 3
+    with pytest.raises(ValueError, match="d"), store.together():
+        loads.side_by_side(store, step("c"), step("d", fails=True))
+    assert not store.exists("c") and not store.exists("d")
