@@ -9,6 +9,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stellate.plans import election, jobs, music
 from stellate.sources.archive import read_raw
@@ -98,6 +99,22 @@ def test_replayed_batch_adds_nothing(spark, workdir):
     assert store.read("songplays").count() == 2
 
 
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, workdir, monkeypatch):
+    store = TableStore(spark, f"{workdir}/tables")
+    body = "\n".join(line("1", "free", 1551398400000 + n) for n in range(200))
+    files = spark.createDataFrame([("day.json", body)], "path string, body string")
+    tasks = []
+    monkeypatch.setattr(listen_files, "load_plays", lambda _, plays, matches: tasks.append(
+        plays.select(F.spark_partition_id()).distinct().count()))
+    monkeypatch.setattr(store, "set_note", lambda *_: None)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        listen_files.apply_log_batch(store, files, 0, "a")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks[0] > 1
+
+
 def test_vote_totals_stream_equals_batch(spark, sf001):
     streamed = sorted(tuple(r) for r in vote_totals.vote_totals_stream(spark, sf001).collect())
     batch = sorted(tuple(r) for r in vote_totals.vote_totals(election.fact_votes(spark, sf001)).collect())
