@@ -115,6 +115,15 @@ def test_lines_of_one_file_are_parsed_by_several_tasks(spark, workdir, monkeypat
     assert tasks[0] > 1
 
 
+def test_vote_totals_stream_broadcasts_no_candidacies(spark, sf001, monkeypatch):
+    used = []
+    monkeypatch.setattr(vote_totals, "build_fact_votes", lambda votes, cands: used.append(cands) or election.build_fact_votes(votes, cands))
+    vote_totals.vote_totals_stream(spark, sf001)
+    fact = election.build_fact_votes(election.staged_votes(spark, sf001), used[0])
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_vote_totals_stream_equals_batch(spark, sf001):
     streamed = sorted(tuple(r) for r in vote_totals.vote_totals_stream(spark, sf001).collect())
     batch = sorted(tuple(r) for r in vote_totals.vote_totals(election.fact_votes(spark, sf001)).collect())
