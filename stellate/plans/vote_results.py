@@ -20,24 +20,40 @@ from stellate.sources.election import stage_section_electorate
 TALLY_KEY = ["cd_eleicao", "cd_cargo", "sg_ue", "cd_municipio", "nr_zona", "nr_secao", "nr_votavel"]
 CONTEST = ["cd_eleicao", "cd_cargo", "sg_ue"]
 SECTION = ["cd_eleicao", "cd_municipio", "nr_zona", "nr_secao"]
+# All tallies of a ballot number in one municipality's contest.
+BALLOT = [*CONTEST, "cd_municipio", "nr_votavel"]
 
 
-def latest_delivery(amount: Column) -> Column:
-    """Aggregate: (undated, extracted_at, amount) of the latest extract, the largest amount on ties.
+def deliveries(extract: DataFrame, amount: str, *columns: str) -> DataFrame:
+    """``columns`` of an extract's rows with their extract time and the number in column ``amount``."""
+    return extract.select(
+        *columns,
+        parse_day_first_datetime(F.col("dt_geracao"), F.col("hh_geracao"), "extract time").alias("extracted_at"),
+        strict_cast(F.col(amount), "int", amount).alias("amount"),
+    )
+
+
+def latest_delivery() -> Column:
+    """Aggregate of `deliveries`: (undated, extracted_at, amount) of the latest extract, the largest amount on ties.
 
     A missing extract time counts as the latest; a missing amount loses ties.
     """
-    time = parse_day_first_datetime(F.col("dt_geracao"), F.col("hh_geracao"), "extract time")
-    return F.max(F.struct(time.isNull().alias("undated"), time.alias("extracted_at"), amount.alias("amount")))
+    return F.max(F.struct(F.col("extracted_at").isNull().alias("undated"), "extracted_at", "amount"))
 
 
 def build_current_tallies(votes: DataFrame) -> DataFrame:
-    """One row per tally with the votes of its latest delivery and the smallest name on its ballots."""
-    amount = strict_cast(F.col("qt_votos"), "int", "qt_votos")
+    """One row per tally with the votes of its latest delivery and the smallest name on its ballots.
+
+    Few tallies come more than once, so rows are dealt out before they are grouped: grouping
+    them where they are read would hold and sort nearly all rows of a file for nothing.  They
+    are dealt and sorted by ballot number, which serves sums over a ballot number too.
+    """
     return (
-        votes.groupBy(*TALLY_KEY)
+        deliveries(votes, "qt_votos", *TALLY_KEY, "nm_votavel")
+        .repartition(*BALLOT)
+        .groupBy(*BALLOT, "nr_zona", "nr_secao")
         .agg(
-            latest_delivery(amount).alias("latest"),
+            latest_delivery().alias("latest"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("nm_votavel").alias("ballot_name"),
         )
@@ -79,8 +95,8 @@ def section_turnout_report(tallies: DataFrame, electorate: DataFrame) -> DataFra
     cast = tallies.groupBy("cd_eleicao", "cd_cargo", "cd_municipio", "nr_zona", "nr_secao").agg(
         vote_total().alias("votes")
     )
-    registered = electorate.groupBy(*SECTION).agg(
-        latest_delivery(strict_cast(F.col("qt_eleitor"), "int", "qt_eleitor")).alias("latest")
+    registered = deliveries(electorate, "qt_eleitor", *SECTION).groupBy(*SECTION).agg(
+        latest_delivery().alias("latest")
     ).select(*SECTION, F.col("latest.amount").alias("registered_voters"))
     return cast.join(registered, SECTION, "left").select(
         "cd_eleicao", "cd_cargo", "cd_municipio", "nr_zona", "nr_secao", "votes", "registered_voters",

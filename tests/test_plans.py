@@ -50,3 +50,14 @@ def test_city_reports_compute_party_shares_once(spark, sf001, capsys):
     text = plan_text(vote_results.party_urban_correlation(spark, sf001), capsys)
     shares = plan_text(vote_results.city_party_shares(spark, sf001), capsys)
     assert text.count("vote_tallies.parquet") == shares.count("vote_tallies.parquet")
+
+
+def before_last_exchange(df, capsys) -> str:
+    """What runs in the tasks that read the input: the plan below its lowest exchange."""
+    df.explain()
+    return capsys.readouterr().out.rsplit("Exchange ", 1)[1]
+
+
+def test_tallies_are_dealt_out_before_they_are_sorted(spark, sf001, capsys):
+    reading = before_last_exchange(vote_results.current_vote_tallies(spark, sf001), capsys)
+    assert "Sort" not in reading and "Aggregate" not in reading
