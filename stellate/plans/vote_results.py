@@ -104,13 +104,6 @@ def section_turnout_report(tallies: DataFrame, electorate: DataFrame) -> DataFra
     )
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join by equal keys, NULL being a value like any other."""
-    right = right.withColumnsRenamed({key: f"r_{key}" for key in keys})
-    same = [left[key].eqNullSafe(right[f"r_{key}"]) for key in keys]
-    return left.join(right, same, "left").drop(*(f"r_{key}" for key in keys))
-
-
 def unusual_sections_report(tallies: DataFrame) -> DataFrame:
     """How far each section's votes are from the shares of its municipality, per contest.
 
@@ -121,20 +114,28 @@ def unusual_sections_report(tallies: DataFrame) -> DataFrame:
     to it, so sections are never crossed with ballot numbers.
     """
     place = [*CONTEST, "cd_municipio"]
-    ballots = tallies.groupBy(*place, "nr_votavel").agg(vote_total().alias("ballot_votes")).where("ballot_votes > 0")
-    totals = ballots.groupBy(*place).agg(
-        F.sum("ballot_votes").alias("all_votes"), F.count(F.lit(1)).alias("ballot_numbers")
+    section = [*place, "nr_zona", "nr_secao"]
+    in_order = Window.partitionBy(*BALLOT).orderBy("nr_zona", "nr_secao")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weighed = tallies.select(
+        *section, "votes", F.sum("votes").over(whole).alias("ballot_votes"), F.row_number().over(in_order).alias("row"),
     )
+    # A ballot number's votes in the municipality, on one of its rows only, so that they add up.
+    voted = F.col("ballot_votes") > 0
+    once = F.when(voted & (F.col("row") == 1), F.col("ballot_votes"))
     amount = F.col("votes").cast("double")
-    sections = join_null_safe(tallies, ballots, [*place, "nr_votavel"]).groupBy(*place, "nr_zona", "nr_secao").agg(
-        vote_total().alias("votes"), F.sum(amount * amount / F.col("ballot_votes")).alias("squares")
+    sections = weighed.repartition(*section).groupBy(*section).agg(
+        vote_total().alias("votes"), F.sum(F.when(voted, amount * amount / F.col("ballot_votes"))).alias("squares"),
+        F.sum(once).alias("ballot_votes"), F.count(once).alias("ballot_numbers"),
     )
+    municipality = Window.partitionBy(*place)
     votes = F.when(F.col("votes") != 0, F.col("votes"))
     deviation = F.greatest(F.lit(0.0), F.col("all_votes") / votes * F.col("squares") - votes)
-    return join_null_safe(sections, totals, place).select(
-        *place, "nr_zona", "nr_secao", "votes",
-        F.coalesce("ballot_numbers", F.lit(0)).cast("long").alias("ballot_numbers"),
-        F.when(votes.isNotNull(), F.round(deviation, 6)).alias("deviation"),
+    return sections.withColumns({
+        "all_votes": F.sum("ballot_votes").over(municipality),
+        "ballot_numbers": F.sum("ballot_numbers").over(municipality),
+    }).select(
+        *section, "votes", "ballot_numbers", F.when(votes.isNotNull(), F.round(deviation, 6)).alias("deviation"),
     )
 
 

@@ -61,3 +61,8 @@ def before_last_exchange(df, capsys) -> str:
 def test_tallies_are_dealt_out_before_they_are_sorted(spark, sf001, capsys):
     reading = before_last_exchange(vote_results.current_vote_tallies(spark, sf001), capsys)
     assert "Sort" not in reading and "Aggregate" not in reading
+
+
+def test_unusual_sections_scan_the_votes_once(spark, sf001, capsys):
+    text = plan_text(vote_results.unusual_sections(spark, sf001), capsys)
+    assert text.count("vote_tallies.parquet") == 1
