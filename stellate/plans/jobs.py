@@ -271,6 +271,15 @@ def city_checks(city_table: DataFrame):
     return [("city", city_table, "unique_key", ["id"]), ("city", city_table, "load_successful", None)]
 
 
+def spread_fact(votes: DataFrame, candidacies: DataFrame) -> DataFrame:
+    """The vote fact, dealt out by location for a write that is partitioned by date.
+
+    Such a write sorts each task's rows by date.  Tasks that read large files would sort
+    millions of rows at once; adaptive execution keeps dealt-out parts small at any size.
+    """
+    return election.build_fact_votes(votes, candidacies).repartition("location_id")
+
+
 def fill_election_tables(store: TableStore, known: DataFrame | None = None) -> None:
     """Refresh the five dimensions and the fact from the staged extracts.
 
@@ -284,7 +293,7 @@ def fill_election_tables(store: TableStore, known: DataFrame | None = None) -> N
         loads.full_refresh(store, "election", election.build_dim_election(votes))
         loads.full_refresh(store, "location", election.build_dim_location(votes))
         loads.full_refresh(store, "party", election.build_dim_party(known))
-        loads.full_refresh(store, "votes", election.build_fact_votes(votes, cands), partition_by=["date"])
+        loads.full_refresh(store, "votes", spread_fact(votes, cands), partition_by=["date"])
 
 
 def check_election_tables(spark: SparkSession, store: TableStore) -> None:
@@ -322,7 +331,7 @@ def run_election_release(
         stage_candidacies(candidacies_raw).write.parquet(f"{work}/candidates")
         stage_vote_tallies(votes_raw).write.parquet(f"{work}/votes")
         cands, votes = spark.read.parquet(f"{work}/candidates"), spark.read.parquet(f"{work}/votes")
-        store.replace_parts("votes", [release], election.build_fact_votes(votes, cands), release, partition_by=["date"])
+        store.replace_parts("votes", [release], spread_fact(votes, cands), release, partition_by=["date"])
         own = {
             "date": election.build_dim_date(votes),
             "candidate": election.latest_candidates(cands),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import city, election, music, music_bulk, music_reports, vote_results
+from stellate.plans import city, election, jobs, music, music_bulk, music_reports, vote_results
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -66,3 +66,9 @@ def test_tallies_are_dealt_out_before_they_are_sorted(spark, sf001, capsys):
 def test_unusual_sections_scan_the_votes_once(spark, sf001, capsys):
     text = plan_text(vote_results.unusual_sections(spark, sf001), capsys)
     assert text.count("vote_tallies.parquet") == 1
+
+
+def test_the_fact_is_dealt_out_before_its_partitioned_write(spark, sf001, capsys):
+    jobs.spread_fact(election.staged_votes(spark, sf001), election.staged_candidacies(spark, sf001)).explain()
+    nodes = [line for line in capsys.readouterr().out.splitlines() if "+-" in line]
+    assert "Exchange hashpartitioning(location_id" in nodes[0]
