@@ -357,12 +357,14 @@ def municipality_vote_totals_report(votes: DataFrame) -> DataFrame:
 
     Aggregated in two steps - first per section, then per municipality - so a
     large municipality is spread over many tasks in the first step and the
-    distinct-section count needs no separate shuffle of raw rows.
+    distinct-section count needs no separate shuffle of raw rows.  Rows are dealt out
+    by section first, so that no task sorts all rows of the files it reads.
     """
-    amount = strict_cast(F.col("qt_votos"), "int", "qt_votos")
-    ballot = F.col("nr_votavel")
+    amount, ballot = F.col("amount"), F.col("nr_votavel")
     keys = ["cd_municipio", "cd_eleicao", "cd_cargo"]
-    per_section = votes.groupBy(*keys, "nr_zona", "nr_secao").agg(
+    section = [*keys, "nr_zona", "nr_secao"]
+    counted = votes.select(*section, "nm_municipio", "nr_votavel", strict_cast(F.col("qt_votos"), "int", "qt_votos").alias("amount"))
+    per_section = counted.repartition(*section).groupBy(*section).agg(
         F.min("nm_municipio").alias("nm_municipio"),
         F.count(F.lit(1)).alias("tallies"),
         F.sum(amount).alias("votes"),

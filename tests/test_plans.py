@@ -68,6 +68,11 @@ def test_unusual_sections_scan_the_votes_once(spark, sf001, capsys):
     assert text.count("vote_tallies.parquet") == 1
 
 
+def test_municipality_totals_are_dealt_out_before_they_are_sorted(spark, sf001, capsys):
+    reading = before_last_exchange(election.municipality_vote_totals(spark, sf001), capsys)
+    assert "Sort" not in reading and "Aggregate" not in reading
+
+
 def test_the_fact_is_dealt_out_before_its_partitioned_write(spark, sf001, capsys):
     jobs.spread_fact(election.staged_votes(spark, sf001), election.staged_candidacies(spark, sf001)).explain()
     nodes = [line for line in capsys.readouterr().out.splitlines() if "+-" in line]
