@@ -6,11 +6,14 @@ All names, numbers and ids below are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
+from pyspark.sql import functions as F
 from test_election_cases import candidacies, votes
 
 from stellate.plans import election, music_reports, vote_results
+from stellate.sources.election import VOTE_COLUMNS, stage_vote_tallies
 
 ELECTORATE = "dt_geracao string, hh_geracao string, cd_eleicao string, cd_municipio string, nr_zona string, nr_secao string, qt_eleitor string"
 
@@ -98,3 +101,20 @@ def test_retention_by_monday_weeks(spark):
     assert {(r.cohort_week, r.weeks_after): (r.active_users, r.cohort_users, r.retention) for r in rows} == {
         (february, 0): (2, 2, 1.0), (february, 1): (1, 2, 0.5), (march, 0): (1, 1, 1.0),
     }
+
+
+def _text_rows(spark, columns):
+    """Text columns that Spark cannot work out before it runs."""
+    return spark.range(1).select(*(F.col("id").cast("string").alias(c) for c in columns))
+
+
+def test_code_for_staged_tallies_is_small_enough_to_be_compiled(spark, capsys):
+    votes = stage_vote_tallies(_text_rows(spark, VOTE_COLUMNS))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        vote_results.build_current_tallies(votes).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets larger methods
