@@ -57,14 +57,27 @@ def build_location_city_link(dim_location: DataFrame, dim_city: DataFrame) -> Da
     ]
     matched = names.join(cities, cond, "left").drop("census_state")
     locations = dim_location.select(F.col("id").alias("location_id"), F.col("city").alias("location_city"), "state")
-    joined = locations.join(matched, ["location_city", "state"], "left")
-    return joined.select("location_id", "location_city", "state", "city_id", "census_city", "residential_population")
+    # Locations always have names.  Null-safe equality keeps Spark from checking that on every vote they come from.
+    same = [locations[c].eqNullSafe(matched[c]) for c in ("location_city", "state")]
+    joined = locations.join(matched, same, "left")
+    return joined.select(
+        "location_id", locations["location_city"], locations["state"], "city_id", "census_city", "residential_population"
+    )
+
+
+def at_locations(rows: DataFrame, link: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``link`` has for their location; rows without a location are left out.
+
+    Ids in ``link`` are never NULL.  With plain equality Spark would look for NULL ids before it
+    reduces votes to locations, and hash every vote for it.
+    """
+    return rows.join(link, rows["location_id"].eqNullSafe(link["location_id"])).drop(link["location_id"])
 
 
 def votes_per_resident_report(fact: DataFrame, link: DataFrame) -> DataFrame:
     """Votes per linked city and election day, relative to the city's population."""
     per_location = fact.groupBy("location_id", "date").agg(F.sum("vote_amount").alias("vote_sum"))
-    linked = per_location.join(link.where(F.col("city_id").isNotNull()), "location_id")
+    linked = at_locations(per_location, link.where(F.col("city_id").isNotNull()))
     per_city = linked.groupBy("city_id", "date").agg(
         F.min("census_city").alias("census_city"),
         F.min("state").alias("state"),

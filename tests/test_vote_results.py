@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from test_election_cases import candidacies, votes
 
-from stellate.plans import election, music_reports, vote_results
-from stellate.sources.election import VOTE_COLUMNS, stage_vote_tallies
+from stellate.plans import city, election, music_reports, vote_results
+from stellate.sources.election import CANDIDACY_COLUMNS, VOTE_COLUMNS, stage_candidacies, stage_vote_tallies
 
 ELECTORATE = "dt_geracao string, hh_geracao string, cd_eleicao string, cd_municipio string, nr_zona string, nr_secao string, qt_eleitor string"
 
@@ -118,3 +118,13 @@ def test_code_for_staged_tallies_is_small_enough_to_be_compiled(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # the JVM only interprets larger methods
+
+
+def test_votes_are_not_hashed_to_look_for_missing_locations(spark, capsys):
+    votes = stage_vote_tallies(_text_rows(spark, VOTE_COLUMNS))
+    fact = election.build_fact_votes(votes, stage_candidacies(_text_rows(spark, CANDIDACY_COLUMNS)))
+    link = _text_rows(spark, ["location_id", "city_id", "census_city", "state"]).withColumn("residential_population", F.lit(1))
+    city.votes_per_resident_report(fact, link).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "md5(" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "md5(" in line]
