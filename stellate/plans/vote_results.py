@@ -161,18 +161,21 @@ def city_party_shares_report(
     """Votes and share of each party per census city, election and office.
 
     A ballot number begins with its party's two digits.  Votes are added up per
-    polling location before the link to cities, which holds one row per location
-    and city.
+    polling location before its id is hashed and linked to cities; the link holds one
+    row per location and city.
     """
     contest = ["cd_eleicao", "cd_cargo"]
     numbered = valid_votes(tallies).select(
-        *contest, election.location_id().alias("location_id"), "votes",
+        *contest, "nr_zona", "nr_secao", "cd_municipio", "votes",
         strict_cast(F.substring("nr_votavel", 1, 2), "int", "party number").alias("party_number"),
     )
-    per_location = numbered.groupBy("location_id", *contest, "party_number").agg(vote_total().alias("votes"))
+    per_section = numbered.groupBy("nr_zona", "nr_secao", "cd_municipio", *contest, "party_number").agg(
+        vote_total().alias("votes")
+    )
+    per_location = per_section.select(election.location_id().alias("location_id"), *contest, "party_number", "votes")
     of_parties = per_location.join(dim_party.select(F.col("id").alias("party_number")), "party_number", "left_semi")
     cities = location_link.where(F.col("city_id").isNotNull()).select("location_id", "city_id").distinct()
-    per_city = of_parties.join(cities, "location_id").groupBy("city_id", *contest, "party_number").agg(
+    per_city = city.at_locations(of_parties, cities).groupBy("city_id", *contest, "party_number").agg(
         vote_total().alias("votes")
     )
     names = dim_city.groupBy(F.col("id").alias("city_id")).agg(F.min(F.struct("city", "state")).alias("named"))
