@@ -272,12 +272,13 @@ def city_checks(city_table: DataFrame):
 
 
 def spread_fact(votes: DataFrame, candidacies: DataFrame) -> DataFrame:
-    """The vote fact, dealt out by location for a write that is partitioned by date.
+    """The vote fact, dealt out for a write that is partitioned by date.
 
     Such a write sorts each task's rows by date.  Tasks that read large files would sort
-    millions of rows at once; adaptive execution keeps dealt-out parts small at any size.
+    millions of rows at once.  Rebalanced parts are split where they exceed the advisory
+    size, so a task's rows do not grow with the table, whatever the number of shuffle partitions.
     """
-    return election.build_fact_votes(votes, candidacies).repartition("location_id")
+    return election.build_fact_votes(votes, candidacies).hint("rebalance")
 
 
 def fill_election_tables(store: TableStore, known: DataFrame | None = None) -> None:

@@ -6,6 +6,7 @@ All names, numbers and ids below are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stellate.operators.quality import QualityGateError
@@ -93,6 +94,25 @@ def test_unlisted_office_fails_the_dimension(spark):
         election.build_dim_election(votes(spark, {"ds_cargo": "XERIFE"})).collect()
 
 
+def test_parts_of_the_fact_stay_small_with_few_shuffle_partitions(spark, workdir):
+    candidacies(spark, {}).write.parquet(f"{workdir}/candidacies")
+    sections = spark.range(0, 20000, 1, 8).select(F.col("id").cast("string").alias("nr_secao"))
+    many = sections.join(F.broadcast(votes(spark, {}).drop("nr_secao")))
+    changed = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+               "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        fact = jobs.spread_fact(many, spark.read.parquet(f"{workdir}/candidacies"))
+        sizes = fact.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 20000
+    assert max(sizes) < 5000
+
+
 def test_invalid_election_day_fails(spark):
     with pytest.raises(Exception, match="invalid day-first"):
         election.build_dim_date(votes(spark, {"dt_eleicao": "31/02/2022"})).collect()
