@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import one_of_each_group
-from stellate.llm import byte_bpe, syncmers
+from stellate.llm import byte_bpe, subword_samples, syncmers
 from stellate.llm.html_text import main_text
 from stellate.llm.language import predicted, train
 from stellate.llm.line_dedup import repeated_lines, without_lines
@@ -121,6 +121,21 @@ def test_segmentations_are_distinct_and_decode(docs):
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
 
 
+def test_segmentations_of_many_texts_share_their_walks(monkeypatch):
+    known = subword_samples.lattices(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.3)
+    texts = [sentence(n, 30) for n in range(40)] + ["\U0001F9FF \u0e01", "x" * 200]  # made up for the test
+    walks, walk = [], subword_samples.walk
+    monkeypatch.setattr(subword_samples, "walk", lambda *given: walks.append(1) or walk(*given))
+
+    def drawn(some, seeds):
+        return [[known.piece[edge] for edge in sample.path.edges]
+                for samples, _ in subword_samples.draw_all(some, seeds, 2, known) for sample in samples]
+
+    together = drawn(texts, list(range(len(texts))))
+    assert len(walks) <= 3
+    assert together == [ids for seed, text in enumerate(texts) for ids in drawn([text], [seed])]
+
+
 def test_simhash_groups(docs):
     rows = {r.doc_id: r for r in near_duplicate_groups(docs).collect()}
     assert rows[0].fingerprint == "0" * 16 and rows[0].component_id == rows[1].component_id == rows[2].component_id == 0
